@@ -14,6 +14,7 @@ from tessera.operators.candles import candles
 from tessera.operators.series import pair_daily_summary
 from tessera.operators.sides import side_vwap
 from tessera.operators.trades import dedup_trades, tag_quarantine
+from tessera.session import materialize
 from tessera.sources.layout import clustered_for_write
 from tessera.sources.trades import TICK_SCHEMA, TRADE_COLUMNS, read_trade_files
 
@@ -82,9 +83,10 @@ def dedup_job(trades: DataFrame, target: str) -> DataFrame:
 def quarantine_job(trades: DataFrame, clean_target: str, quarantine_target: str) -> DataFrame:
     """Split trades into a clean table and a quarantine table with reasons.
 
-    The tagged rows are checkpointed once so the two writes do not re-read the input.
+    The tagged rows are written once to the shared folder so the two writes do not
+    re-read the input.
     """
-    tagged = tag_quarantine(trades).checkpoint(eager=True)
+    tagged = materialize(tag_quarantine(trades), "tagged-trades")
     tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_target)
     tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_target)
     return tagged
