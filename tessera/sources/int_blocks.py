@@ -29,6 +29,11 @@ def block_meta(blocks: DataFrame) -> DataFrame:
 
 
 def file_status(blocks: DataFrame) -> DataFrame:
+    """One row per path: 'empty', 'misaligned', 'incomplete' or 'ok'; see file_status_from_meta."""
+    return file_status_from_meta(block_meta(blocks))
+
+
+def file_status_from_meta(meta: DataFrame) -> DataFrame:
     """One row per path: 'empty', 'misaligned', 'incomplete' or 'ok' (first match wins).
 
     A file is complete when its non-empty blocks tile [0, file_length) exactly.
@@ -37,7 +42,6 @@ def file_status(blocks: DataFrame) -> DataFrame:
     where some block ends.  Each condition is a grouped count over block start and
     end points, so no file's blocks are ever sorted or gathered in one place.
     """
-    meta = block_meta(blocks)
     per_file = meta.groupBy("path").agg(
         F.count(F.lit(1)).alias("n_blocks"),
         F.min("file_length").alias("_fl_min"),
@@ -146,11 +150,16 @@ def _block_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def edge_values(blocks: DataFrame) -> DataFrame:
-    """Values that straddle block edges, rebuilt from their pieces: (path, index, value).
+    """Values that straddle block edges, rebuilt from their pieces: (path, index, value)."""
+    return stitch_pieces(edge_pieces(blocks))
+
+
+def edge_pieces(blocks: DataFrame) -> DataFrame:
+    """The bytes of each block outside its aligned interior: (path, index, pos, bytes).
 
     Each block contributes at most a head piece (bytes before its first 4-byte
-    boundary) and a tail piece (bytes after its last one).  Pieces are grouped by
-    (path, value index) and joined in byte order; a group holds at most 4 pieces.
+    boundary) and a tail piece (bytes after its last one); ``pos`` is the piece's
+    byte position inside value ``index``.
     """
     o, n = F.col("offset"), F.octet_length("data").cast("long")
     end = o + n
@@ -174,8 +183,13 @@ def edge_values(blocks: DataFrame) -> DataFrame:
         ),
     )
     pieces = blocks.select("path", F.explode(F.array_compact(F.array(head, tail))).alias("_p"))
-    grouped = pieces.groupBy("path", F.col("_p.index").alias("index")).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("_p.pos").alias("pos"), F.col("_p.bytes").alias("bytes")))).alias("_ps")
+    return pieces.select("path", "_p.index", "_p.pos", "_p.bytes")
+
+
+def stitch_pieces(pieces: DataFrame) -> DataFrame:
+    """Join pieces of each (path, value index) in byte order and decode them; a group holds at most 4 pieces."""
+    grouped = pieces.groupBy("path", "index").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "bytes"))).alias("_ps")
     )
     joined = grouped.select("path", "index", F.aggregate(
         "_ps", F.lit(b"").cast("binary"), lambda acc, p: F.concat(acc, p["bytes"])
@@ -195,17 +209,24 @@ def scan_values(blocks: DataFrame) -> DataFrame:
     return block_values(valid_blocks(blocks))
 
 
-def block_partials(vblocks: DataFrame) -> DataFrame:
-    """Per-block partial statistics (path, n, s, mn, mx), straddling values included as one-value partials.
+def interior_partials(blocks: DataFrame) -> DataFrame:
+    """Per-block partial statistics (path, n, s, mn, mx) of the values wholly inside each block.
 
-    Interior sums fit a long per block; the caller adds partials as DECIMAL(38,0).
+    Interior sums fit a long per block; callers add partials as DECIMAL(38,0).
     """
     ship_by_value()
-    interior = vblocks.select("path", "offset", "data").mapInArrow(
+    return blocks.select("path", "offset", "data").mapInArrow(
         _block_partials, "path string, n bigint, s bigint, mn bigint, mx bigint"
     )
-    edges = edge_values(vblocks).select(
+
+
+def value_partials(values: DataFrame) -> DataFrame:
+    return values.select(
         "path", F.lit(1).cast("long").alias("n"), F.col("value").alias("s"),
         F.col("value").alias("mn"), F.col("value").alias("mx"),
     )
-    return interior.unionByName(edges)
+
+
+def block_partials(vblocks: DataFrame) -> DataFrame:
+    """Per-block partial statistics (path, n, s, mn, mx), straddling values included as one-value partials."""
+    return interior_partials(vblocks).unionByName(value_partials(edge_values(vblocks)))
