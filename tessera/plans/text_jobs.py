@@ -18,7 +18,7 @@ from tessera.session import materialize
 
 
 def word_summary(toks: DataFrame) -> DataFrame:
-    """One row: token count, mean length, longest word and length, top Latin word and count.
+    """One row: token count, total and mean length, longest word and length, top Latin word and count.
 
     Token rows and Latin word counts are stacked and reduced by a single global
     aggregate, so the row exists (with nulls) even for an empty corpus.
@@ -35,12 +35,14 @@ def word_summary(toks: DataFrame) -> DataFrame:
     length = F.length("word")
     agg = stacked.agg(
         F.count_if(is_tok).alias("token_count"),
+        F.sum(F.when(is_tok, length)).alias("_chars"),
         F.avg(F.when(is_tok, length)).cast("double").alias("avg_word_length"),
         F.min(F.when(is_tok, F.struct((-length).alias("k"), F.col("word").alias("w")))).alias("_long"),
         F.min(F.when(is_lat, F.struct((-F.col("_c")).alias("k"), F.col("word").alias("w")))).alias("_lat"),
     )
     return agg.select(
         F.col("token_count").cast("long"),
+        F.coalesce(F.col("_chars"), F.lit(0)).cast("long").alias("total_chars"),
         "avg_word_length",
         F.col("_long.w").alias("longest_word"),
         (-F.col("_long.k")).cast("int").alias("longest_length"),
@@ -57,7 +59,7 @@ def corpus_word_report(docs: DataFrame, out_dir: str, id_cols=("shard", "line_no
     mostly_capitalized(ctx, "unicode").write.mode("overwrite").parquet(f"{out}/mostly_capitalized")
     short_abbreviations(ctx).write.mode("overwrite").parquet(f"{out}/short_abbreviations")
     dotted_abbreviations(ctx).write.mode("overwrite").parquet(f"{out}/dotted_abbreviations")
-    return word_summary(ctx)
+    return word_summary(ctx).drop("total_chars")
 
 
 def corpus_word_report_legacy(docs: DataFrame, out_dir: str) -> DataFrame:
@@ -70,4 +72,9 @@ def corpus_word_report_legacy(docs: DataFrame, out_dir: str) -> DataFrame:
     mostly_capitalized(toks, "legacy").write.mode("overwrite").parquet(f"{out}/mostly_capitalized_legacy")
     abbreviation_counts(toks, "short").write.mode("overwrite").parquet(f"{out}/short_abbreviation_counts")
     abbreviation_counts(toks, "dotted").write.mode("overwrite").parquet(f"{out}/dotted_abbreviation_counts")
-    return word_summary(toks)
+    return word_summary(toks).drop("total_chars")
+
+
+def token_totals(toks: DataFrame) -> DataFrame:
+    """One row: token count, total characters, longest length, top Latin word and its count."""
+    return word_summary(toks).select("token_count", "total_chars", "longest_length", "top_latin_word", "top_latin_count")

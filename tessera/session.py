@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs keep checkpoints, staging output and stream state below it, so that any
-    executor can reach them and a lost executor loses nothing.  It must be set by
-    whoever builds the session.
+    executor can reach them and a lost executor loses nothing.  On a cluster it
+    must be set by whoever builds the session; a single-machine ``local`` session
+    without it gets a fresh folder of its own.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
         conf = spark.sparkContext.getCheckpointDir()
     if not conf:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        conf = tempfile.mkdtemp(prefix="tessera-")
+        spark.conf.set("spark.checkpoint.dir", conf)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(conf)
     return conf.rstrip("/")
