@@ -8,13 +8,26 @@ from pyspark.sql import functions as F
 DECIMAL_SUM = "decimal(38,0)"
 
 
-def integer_stats(values: DataFrame, col: str = "value", sum_type: str = DECIMAL_SUM) -> DataFrame:
+def integer_stats(values: DataFrame, col: str = "value", sum_type: str = DECIMAL_SUM, unsigned32: bool = True) -> DataFrame:
     """Exact sum, minimum and maximum of a column, in one pass.
 
-    The sum is accumulated as DECIMAL(38,0), so it cannot overflow, and returned as
-    ``sum_type`` (a bigint result fails loudly if it does not fit).
+    For unsigned 32-bit values the sum is kept as two long sums, of the high and
+    of the low 16 bits of each value; neither can overflow before 2^47 values, so
+    the aggregate stays in fast fixed-width arithmetic and the exact total is
+    formed once, as DECIMAL(38,0).  Other integer columns are summed as
+    DECIMAL(38,0) directly.  The result is cast to ``sum_type`` (a bigint result
+    fails loudly if it does not fit).
     """
     v = F.col(col)
+    if unsigned32:
+        parts = values.agg(
+            F.sum(F.shiftright(v, 16)).alias("_hi"),
+            F.sum(v.bitwiseAND(F.lit(0xFFFF))).alias("_lo"),
+            F.min(v).cast("long").alias("min_value"),
+            F.max(v).cast("long").alias("max_value"),
+        )
+        total = F.col("_hi").cast(DECIMAL_SUM) * F.lit(65536).cast(DECIMAL_SUM) + F.col("_lo").cast(DECIMAL_SUM)
+        return parts.select(total.cast(DECIMAL_SUM).cast(sum_type).alias("total_sum"), "min_value", "max_value")
     return values.agg(
         F.sum(v.cast(DECIMAL_SUM)).cast(sum_type).alias("total_sum"),
         F.min(v).cast("long").alias("min_value"),
@@ -22,6 +35,15 @@ def integer_stats(values: DataFrame, col: str = "value", sum_type: str = DECIMAL
     )
 
 
+def random_uint32(spark, n: int, seed: int = 42, partitions: int | None = None) -> DataFrame:
+    """``n`` rows (id, value) of uniform unsigned 32-bit values, fixed by ``seed`` and independent of partitioning.
+
+    The value is the low 32 bits of a 64-bit hash of (seed, id).
+    """
+    ids = spark.range(0, n, 1, partitions) if partitions else spark.range(0, n)
+    return ids.select("id", F.xxhash64(F.lit(seed), F.col("id")).bitwiseAND(F.lit(0xFFFFFFFF)).alias("value"))
+
+
 def merge_partials(partials: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Combine partial (n, s, mn, mx) rows into exact totals, optionally per key."""
     aggs = [

@@ -41,7 +41,7 @@ def uint32_stats_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def uint32_write_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = fresh_dir(spark, "uint32-files")
     write_uint32(_values(spark, tables_dir), target)
-    return read_uint32(spark, target).select("value")
+    return read_uint32(spark, target, columns=("value",))
 
 
 def uint32_approx_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,4 +62,4 @@ def uint32_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def uint32_file_stats(spark: SparkSession, path: str) -> DataFrame:
     """Exact sum, min and max of real uint32 files under ``path`` (the file-based form of uint32_stats)."""
-    return ops.integer_stats(read_uint32(spark, path))
+    return ops.integer_stats(read_uint32(spark, path, columns=("value",)))

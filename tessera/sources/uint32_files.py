@@ -70,9 +70,10 @@ class ByteRange(InputPartition):
 
 
 class Uint32Reader(DataSourceReader):
-    def __init__(self, path: str, range_bytes: int):
+    def __init__(self, path: str, range_bytes: int, columns: list[str]):
         self.path = path
         self.range_bytes = max(4, range_bytes - range_bytes % 4)
+        self.columns = columns
 
     def partitions(self):
         parts = []
@@ -94,14 +95,14 @@ class Uint32Reader(DataSourceReader):
                     raise OSError(f"file {partition.uri} ended early")
                 values = np.frombuffer(buf, dtype=">u4").astype(np.int64)
                 first = (partition.start + done) // 4
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(len(values), partition.uri, dtype=object), pa.string()),
-                        pa.array(np.arange(first, first + len(values), dtype=np.int64)),
-                        pa.array(values),
-                    ],
-                    names=["path", "index", "value"],
-                )
+                cols = {}
+                if "path" in self.columns:
+                    cols["path"] = pa.array(np.full(len(values), partition.uri, dtype=object), pa.string())
+                if "index" in self.columns:
+                    cols["index"] = pa.array(np.arange(first, first + len(values), dtype=np.int64))
+                if "value" in self.columns:
+                    cols["value"] = pa.array(values)
+                yield pa.RecordBatch.from_arrays([cols[c] for c in self.columns], names=self.columns)
                 done += want
 
 
@@ -156,7 +157,11 @@ class Uint32Writer(DataSourceArrowWriter):
 
 
 class Uint32DataSource(DataSource):
-    """Format ``uint32``: options ``path``; ``rangeBytes`` for reads; ``column`` (default value) for writes."""
+    """Format ``uint32``: options ``path``; ``rangeBytes`` for reads; ``column`` (default value) for writes.
+
+    A user-given schema selects a subset of the columns ``path``, ``index`` and
+    ``value`` (``.schema("value bigint")``), which skips building the others.
+    """
 
     @classmethod
     def name(cls):
@@ -166,7 +171,11 @@ class Uint32DataSource(DataSource):
         return "path string, index bigint, value bigint"
 
     def reader(self, schema):
-        return Uint32Reader(self.options["path"], int(self.options.get("rangeBytes", RANGE_BYTES)))
+        columns = [f.name for f in schema.fields] if schema is not None else ["path", "index", "value"]
+        unknown = set(columns) - {"path", "index", "value"}
+        if unknown:
+            raise ValueError(f"uint32 files have columns path, index and value, not {sorted(unknown)}")
+        return Uint32Reader(self.options["path"], int(self.options.get("rangeBytes", RANGE_BYTES)), columns)
 
     def writer(self, schema, overwrite):
         return Uint32Writer(self.options["path"], self.options.get("column", "value"))
@@ -177,10 +186,14 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(Uint32DataSource)
 
 
-def read_uint32(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Values of every file under ``path``: (path, index, value), index zero-based per file."""
+def read_uint32(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES, columns: tuple[str, ...] = ("path", "index", "value")) -> DataFrame:
+    """Values of every file under ``path``: (path, index, value), index zero-based per file.
+
+    ``columns`` picks which of the three to produce.
+    """
     register(spark)
-    return spark.read.format("uint32").option("rangeBytes", str(range_bytes)).load(path)
+    schema = ", ".join(f"{c} {'string' if c == 'path' else 'bigint'}" for c in columns)
+    return spark.read.format("uint32").schema(schema).option("rangeBytes", str(range_bytes)).load(path)
 
 
 def write_uint32(df: DataFrame, path: str, column: str = "value") -> None:
