@@ -24,6 +24,12 @@ UPPER_START = "^\\p{IsUppercase}"
 # First character in A-Z or in А-Я (U+0410 to U+042F) only, as the old text job judged capitals.
 LEGACY_UPPER_START = "^[A-ZА-Я]"
 UPPER_CHAR = "\\p{IsUppercase}"
+# The same tokens read straight from the text: at the start of every piece (the
+# text's start or after a separator run), skip characters that are neither
+# word characters nor separators, then capture the first word run.
+TOKEN_IN_TEXT = (
+    "(?:^|[ \\t\\n\\x0B\\f\\r]+)[^\\p{L}\\p{M}\\p{N}._ \\t\\n\\x0B\\f\\r-]*([\\p{L}\\p{M}\\p{N}._-]+)"
+)
 LOWER_OR_TITLE_CHAR = "[\\p{IsLowercase}\\p{Lt}]"
 
 
@@ -62,6 +68,11 @@ def word_of(piece: Column) -> Column:
     return F.regexp_extract(piece, WORD_RUN, 0)
 
 
+def token_words(text: Column) -> Column:
+    """The kept tokens of a text as array<string>, in order, in one regex pass (no positions)."""
+    return F.regexp_extract_all(text, F.lit(TOKEN_IN_TEXT), 1)
+
+
 def token_array(text: Column) -> Column:
     """The kept tokens of a text as array<struct<pos int, word string>>, in order.
 

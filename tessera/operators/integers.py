@@ -73,17 +73,18 @@ def _locate(counts: DataFrame, key: str, rank: int) -> tuple[int, int]:
     return int(hit[key]), rank - (int(hit["_cum"]) - int(hit["_c"]))
 
 
-def exact_lower_median(values: DataFrame, col: str = "value") -> DataFrame:
+def exact_lower_median(values: DataFrame, col: str = "value", n_values: int | None = None) -> DataFrame:
     """The value at rank ceil(n / 2) in ascending order, found without a global sort.
 
     A first pass counts values per high 16 bits (at most 65,536 groups) to find
     the group holding the rank; a second pass counts that group's values per low
     16 bits.  Each pass is a partial-aggregated count; only the two small
-    histograms are scanned for the cumulative rank.
+    histograms are scanned for the cumulative rank.  ``n_values`` (the number of
+    non-null values), when already known, saves a counting pass.
     """
     spark = values.sparkSession
     v = F.col(col).cast("long")
-    n = values.where(v.isNotNull()).count()
+    n = values.where(v.isNotNull()).count() if n_values is None else n_values
     if n == 0:
         return spark.createDataFrame([(0, None)], "n_values bigint, median bigint")
     rank = (n + 1) // 2

@@ -23,6 +23,7 @@ from tessera.functions.text import (
     starts_upper,
     starts_upper_legacy,
     token_array,
+    token_words,
     word_of,
 )
 
@@ -36,6 +37,22 @@ def tokens(docs: DataFrame, id_cols: Sequence[str] = DOC_ID) -> DataFrame:
     return words.where(F.col("word") != F.lit(""))
 
 
+def words(docs: DataFrame, id_cols: Sequence[str] = DOC_ID) -> DataFrame:
+    """One row per kept token, without its position: identity and ``word``.
+
+    Same tokens as ``tokens``, read in one regex pass over each text; use it for
+    every report that does not need positions.
+    """
+    return docs.select(*id_cols, F.explode(token_words(F.col("text"))).alias("word"))
+
+
+def word_neighbours(docs: DataFrame, id_cols: Sequence[str] = DOC_ID) -> DataFrame:
+    """Every kept token with its previous kept token (``prev``, null first), without positions."""
+    arr = docs.select(*id_cols, token_words(F.col("text")).alias("_w"))
+    ex = arr.select(*id_cols, "_w", F.posexplode("_w").alias("_k", "word"))
+    return ex.select(*id_cols, F.get(F.col("_w"), F.col("_k") - 1).alias("prev"), "word")
+
+
 def token_context(docs: DataFrame, id_cols: Sequence[str] = DOC_ID) -> DataFrame:
     """Every kept token with the previous and next kept token of its document (null at the ends)."""
     arr = docs.select(*id_cols, token_array(F.col("text")).alias("_toks"))
@@ -75,22 +92,14 @@ def top_latin_word(toks: DataFrame) -> DataFrame:
     return latin_word_counts(toks).orderBy(F.col("count").desc(), F.col("word_lower").asc()).limit(1)
 
 
-def word_frequencies(docs: DataFrame) -> DataFrame:
+def word_frequencies(docs: DataFrame, id_cols: Sequence[str] = DOC_ID) -> DataFrame:
     """Occurrences and document frequency of every lower-cased token.
 
-    Each document contributes one ``(word, 1, 0)`` entry per token and one
-    ``(word, 0, 1)`` entry per distinct word, built from its own token array; a
-    single grouped sum then gives both measures with one shuffle.
+    Two grouped counts: per (word, document) first, which a partial aggregate
+    already finishes inside the task holding the document, then per word.
     """
-    words = F.transform(token_array(F.col("text")), lambda t: F.lower(t["word"]))
-    entries = F.concat(
-        F.transform(words, lambda w: F.struct(w.alias("w"), F.lit(1).alias("n"), F.lit(0).alias("d"))),
-        F.transform(F.array_distinct(words), lambda w: F.struct(w.alias("w"), F.lit(0).alias("n"), F.lit(1).alias("d"))),
-    )
-    e = docs.select(F.explode(entries).alias("_e"))
-    return e.groupBy(F.col("_e.w").alias("word_lower")).agg(
-        F.sum("_e.n").cast("long").alias("count"), F.sum("_e.d").cast("long").alias("docs")
-    )
+    per_doc = words(docs, id_cols).groupBy(F.lower("word").alias("word_lower"), *id_cols).agg(F.count(F.lit(1)).alias("_n"))
+    return per_doc.groupBy("word_lower").agg(F.sum("_n").cast("long").alias("count"), F.count(F.lit(1)).alias("docs"))
 
 
 def document_word_stats(docs: DataFrame, id_cols: Sequence[str] = DOC_ID) -> DataFrame:
@@ -98,15 +107,14 @@ def document_word_stats(docs: DataFrame, id_cols: Sequence[str] = DOC_ID) -> Dat
 
     Computed from each document's token array: no shuffle.
     """
-    lens = F.transform(token_array(F.col("text")), lambda t: F.length(t["word"]))
-    d = docs.where(F.col("text").isNotNull()).select(*id_cols, lens.alias("_lens"))
-    n_tokens = F.size("_lens").cast("long")
-    n_chars = F.aggregate("_lens", F.lit(0).cast("long"), lambda acc, x: acc + x)
+    d = docs.where(F.col("text").isNotNull()).select(*id_cols, token_words(F.col("text")).alias("_w"))
+    n_tokens = F.size("_w").cast("long")
+    n_chars = F.length(F.array_join("_w", "")).cast("long")
     return d.select(
         *id_cols,
         n_tokens.alias("n_tokens"),
         n_chars.alias("n_chars"),
-        F.array_max("_lens").alias("longest_length"),
+        F.array_max(F.transform("_w", F.length)).alias("longest_length"),
         F.when(n_tokens > 0, n_chars / n_tokens).alias("avg_word_length"),
     )
 
@@ -158,7 +166,7 @@ def _stable(candidates: DataFrame, suitable, min_share: float) -> DataFrame:
 
 
 def short_abbreviations(context: DataFrame, min_share: float = 0.5, limit: int | None = None) -> DataFrame:
-    """Stable short abbreviations (др., г.) from tokens with their previous word.
+    """Stable short abbreviations (др., г.) from tokens with their previous word (``prev``, ``word``).
 
     A candidate is suitable unless it is all capitals (initials) or the previous
     word starts with a capital (names such as ``Song Li.``).

@@ -9,15 +9,24 @@ from tessera.operators import integers as ops
 from tessera.plans.tables import read_table
 from tessera.session import fresh_dir
 from tessera.sources import int_blocks as ib
+from tessera.sources.layout import spread
 from tessera.sources.uint32_files import read_uint32, write_uint32
 
 
 def _blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "int_blocks")
+    return spread(read_table(spark, tables_dir, "int_blocks"))
+
+
+def _checked(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Blocks of valid files, and the per-file status (kept: one small row per file)."""
+    blocks = _blocks(spark, tables_dir)
+    status = ib.file_status(blocks).persist()
+    return ib.valid_blocks(blocks, status), status
 
 
 def _values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ib.scan_values(_blocks(spark, tables_dir))
+    vblocks, _ = _checked(spark, tables_dir)
+    return ib.block_values(vblocks)
 
 
 def uint32_file_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,12 +38,12 @@ def uint32_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def uint32_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    partials = ib.block_partials(ib.valid_blocks(_blocks(spark, tables_dir)))
+    partials = ib.block_partials(_checked(spark, tables_dir)[0])
     return ops.merge_partials(partials).select("total_sum", "min_value", "max_value")
 
 
 def uint32_stats_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    partials = ib.block_partials(ib.valid_blocks(_blocks(spark, tables_dir)))
+    partials = ib.block_partials(_checked(spark, tables_dir)[0])
     return ops.merge_partials(partials, ("path",)).select("path", "n_values", "total_sum", "min_value", "max_value")
 
 
@@ -53,7 +62,9 @@ def uint32_approx_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def uint32_exact_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.exact_lower_median(_values(spark, tables_dir))
+    vblocks, status = _checked(spark, tables_dir)
+    n = status.agg(F.sum("n_values")).first()[0] or 0
+    return ops.exact_lower_median(ib.block_values(vblocks), n_values=int(n))
 
 
 def uint32_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

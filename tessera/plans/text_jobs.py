@@ -11,8 +11,8 @@ from tessera.operators.text import (
     dotted_abbreviations,
     mostly_capitalized,
     short_abbreviations,
-    token_context,
-    tokens,
+    word_neighbours,
+    words,
 )
 from tessera.session import materialize
 
@@ -54,7 +54,7 @@ def word_summary(toks: DataFrame) -> DataFrame:
 def corpus_word_report(docs: DataFrame, out_dir: str, id_cols=("shard", "line_no")) -> DataFrame:
     """Tokenize once (tokens with their previous word, written to the shared folder),
     write the capitalization and both abbreviation reports, return the summary row."""
-    ctx = materialize(token_context(docs, id_cols).select(*id_cols, "pos", "prev", "word"), "corpus-tokens")
+    ctx = materialize(word_neighbours(docs, id_cols).select("prev", "word"), "corpus-tokens")
     out = out_dir.rstrip("/")
     mostly_capitalized(ctx, "unicode").write.mode("overwrite").parquet(f"{out}/mostly_capitalized")
     short_abbreviations(ctx).write.mode("overwrite").parquet(f"{out}/short_abbreviations")
@@ -67,7 +67,7 @@ def corpus_word_report_legacy(docs: DataFrame, out_dir: str) -> DataFrame:
 
     Documents need no identity here; the text is tokenized once.
     """
-    toks = materialize(tokens(docs.select(F.lit(0).alias("_doc"), "text"), ["_doc"]).select("word"), "corpus-tokens")
+    toks = materialize(words(docs.select("text"), []), "corpus-tokens")
     out = out_dir.rstrip("/")
     mostly_capitalized(toks, "legacy").write.mode("overwrite").parquet(f"{out}/mostly_capitalized_legacy")
     abbreviation_counts(toks, "short").write.mode("overwrite").parquet(f"{out}/short_abbreviation_counts")

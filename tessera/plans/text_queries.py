@@ -15,6 +15,7 @@ from tessera.plans import text_jobs
 from tessera.plans.tables import read_table
 from tessera.session import fresh_dir
 from tessera.sources.corpus import scan_corpus
+from tessera.sources.layout import spread
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,11 +23,12 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scan_corpus(_lines(spark, tables_dir)).select("shard", "line_no", "text")
+    return spread(scan_corpus(_lines(spark, tables_dir)).select("shard", "line_no", "text"))
 
 
 def _tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tx.tokens(_docs(spark, tables_dir))
+    """Tokens without positions, for reports that do not need them."""
+    return tx.words(_docs(spark, tables_dir))
 
 
 def corpus_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +36,7 @@ def corpus_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _tokens(spark, tables_dir)
+    return tx.tokens(_docs(spark, tables_dir))
 
 
 def token_context(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,11 +88,11 @@ def capitalization_rule_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def short_abbreviations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tx.short_abbreviations(tx.token_context(_docs(spark, tables_dir)))
+    return tx.short_abbreviations(tx.word_neighbours(_docs(spark, tables_dir)))
 
 
 def short_abbreviations_top20(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tx.short_abbreviations(tx.token_context(_docs(spark, tables_dir)), limit=20)
+    return tx.short_abbreviations(tx.word_neighbours(_docs(spark, tables_dir)), limit=20)
 
 
 def dotted_abbreviations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from tessera.operators.candles import candles
 from tessera.operators.sides import side_vwap
-from tessera.operators.text import mostly_capitalized, short_abbreviations, token_context, tokens
+from tessera.operators.text import mostly_capitalized, short_abbreviations, token_context, word_frequencies, word_neighbours, words
 from tessera.sources.corpus import scan_corpus
 
 
@@ -26,6 +26,6 @@ def test_text_plans(spark, data_dir):
     docs = scan_corpus(spark.read.parquet(f"{data_dir}/sf0.01/wiki_lines.parquet")).select("shard", "line_no", "text")
     ctx = plan(token_context(docs))
     assert "Exchange" not in ctx and "Python" not in ctx and "Window" not in ctx
-    for df in (mostly_capitalized(tokens(docs)), short_abbreviations(token_context(docs))):
+    for df in (mostly_capitalized(words(docs)), short_abbreviations(word_neighbours(docs)), word_frequencies(docs)):
         p = plan(df)
         assert "Python" not in p and "HashAggregate" in p

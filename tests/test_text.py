@@ -1,6 +1,8 @@
 """Tokenizer, neighbours and word reports."""
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tessera.operators import text as tx
 from tessera.plans import text_sql
@@ -144,3 +146,18 @@ def test_duplicate_lines_match_reference_sql(spark, data_dir):
 
     d = f"{data_dir}/odd"
     assert_same_rows(duplicate_lines(spark.read.parquet(f"{d}/wiki_lines.parquet")), duck(d, text_sql.DUPLICATE_LINES_SQL))
+
+
+ALPHABET = "ab Аё.-_'()\t\n\x0b\x0c\r\xa01é́中,"
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(alphabet=ALPHABET, max_size=40), min_size=1, max_size=8))
+def test_one_pass_tokens_equal_split_tokens(spark, texts):
+    d = spark.createDataFrame([("s", i, t) for i, t in enumerate(texts)], "shard string, line_no long, text string")
+    a = tx.tokens(d).select("shard", "line_no", "word")
+    b = tx.words(d)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    c = tx.token_context(d).select("shard", "line_no", "prev", "word")
+    n = tx.word_neighbours(d)
+    assert c.exceptAll(n).count() == 0 and n.exceptAll(c).count() == 0
