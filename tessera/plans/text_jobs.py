@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import is_latin
-from tessera.operators.text import (
-    abbreviation_counts,
-    dotted_abbreviations,
-    mostly_capitalized,
-    short_abbreviations,
-    word_neighbours,
-    words,
+from tessera.functions.text import (
+    all_caps,
+    is_dotted_candidate,
+    is_latin,
+    is_short_candidate,
+    starts_upper,
+    starts_upper_legacy,
 )
+from tessera.operators.text import word_neighbours, words
 from tessera.session import materialize
 
 
@@ -51,28 +51,94 @@ def word_summary(toks: DataFrame) -> DataFrame:
     )
 
 
+def word_table(neighbours: DataFrame) -> DataFrame:
+    """Token counts per exact word and whether its previous token starts upper case.
+
+    Every report of the text job depends only on these two, so the corpus is
+    tokenized and counted once; the regex predicates then run per distinct word,
+    not per token.  Columns: word, prev_upper, n.
+    """
+    prev_upper = F.coalesce(starts_upper(F.col("prev")), F.lit(False))
+    return neighbours.groupBy("word", prev_upper.alias("prev_upper")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _weighted_reports(table: DataFrame, min_count: int = 10, min_share: float = 0.5):
+    w, n = F.col("word"), F.col("n")
+    lower = F.lower(w).alias("word_lower")
+    caps = table.groupBy(lower).agg(
+        F.sum(n).alias("total_count"), F.sum(F.when(starts_upper(w), n).otherwise(0)).alias("capitalized_count")
+    ).where((F.col("total_count") > min_count) & (F.col("capitalized_count") / F.col("total_count") > min_share))
+    short = (
+        table.where(is_short_candidate(w))
+        .groupBy(lower)
+        .agg(F.sum(n).alias("total_count"), F.sum(F.when(~all_caps(w) & ~F.col("prev_upper"), n).otherwise(0)).alias("suitable_count"))
+        .where(F.col("suitable_count") / F.col("total_count") > min_share)
+        .orderBy(F.col("total_count").desc(), F.col("word_lower").asc())
+    )
+    dotted = (
+        table.where(is_dotted_candidate(w))
+        .groupBy(lower)
+        .agg(F.sum(n).alias("total_count"), F.sum(F.when(~all_caps(w), n).otherwise(0)).alias("suitable_count"))
+        .where(F.col("suitable_count") / F.col("total_count") > min_share)
+        .orderBy(F.col("total_count").desc(), F.col("word_lower").asc())
+    )
+    return caps, short, dotted
+
+
+def table_summary(table: DataFrame) -> DataFrame:
+    """The summary row of word_summary, computed from a word table (word, n)."""
+    w, n = F.col("word"), F.col("n")
+    latin = table.where(is_latin(w)).groupBy(F.lower(w).alias("word")).agg(F.sum(n).alias("_c"))
+    stacked = table.select(F.lit(0).alias("_kind"), "word", "n").unionByName(
+        latin.select(F.lit(1).alias("_kind"), "word", F.col("_c").alias("n"))
+    )
+    is_tok, is_lat = F.col("_kind") == 0, F.col("_kind") == 1
+    length = F.length("word")
+    agg = stacked.agg(
+        F.sum(F.when(is_tok, n)).alias("_count"),
+        F.sum(F.when(is_tok, n * length)).alias("_chars"),
+        F.min(F.when(is_tok, F.struct((-length).alias("k"), w.alias("w")))).alias("_long"),
+        F.min(F.when(is_lat, F.struct((-n).alias("k"), w.alias("w")))).alias("_lat"),
+    )
+    count = F.coalesce(F.col("_count"), F.lit(0)).cast("long")
+    return agg.select(
+        count.alias("token_count"),
+        F.when(count > 0, F.col("_chars") / count).cast("double").alias("avg_word_length"),
+        F.col("_long.w").alias("longest_word"),
+        (-F.col("_long.k")).cast("int").alias("longest_length"),
+        F.col("_lat.w").alias("top_latin_word"),
+        (-F.col("_lat.k")).cast("long").alias("top_latin_count"),
+    )
+
+
 def corpus_word_report(docs: DataFrame, out_dir: str, id_cols=("shard", "line_no")) -> DataFrame:
-    """Tokenize once (tokens with their previous word, written to the shared folder),
-    write the capitalization and both abbreviation reports, return the summary row."""
-    ctx = materialize(word_neighbours(docs, id_cols).select("prev", "word"), "corpus-tokens")
+    """The text job: count tokens once into a word table (kept in the shared folder),
+    write the capitalization and both abbreviation reports from it, return the summary row."""
+    table = materialize(word_table(word_neighbours(docs, id_cols)), "word-table")
+    caps, short, dotted = _weighted_reports(table)
     out = out_dir.rstrip("/")
-    mostly_capitalized(ctx, "unicode").write.mode("overwrite").parquet(f"{out}/mostly_capitalized")
-    short_abbreviations(ctx).write.mode("overwrite").parquet(f"{out}/short_abbreviations")
-    dotted_abbreviations(ctx).write.mode("overwrite").parquet(f"{out}/dotted_abbreviations")
-    return word_summary(ctx).drop("total_chars")
+    caps.write.mode("overwrite").parquet(f"{out}/mostly_capitalized")
+    short.write.mode("overwrite").parquet(f"{out}/short_abbreviations")
+    dotted.write.mode("overwrite").parquet(f"{out}/dotted_abbreviations")
+    return table_summary(table)
 
 
 def corpus_word_report_legacy(docs: DataFrame, out_dir: str) -> DataFrame:
     """The old text job: same summary, legacy capitalization rule and raw candidate counts.
 
-    Documents need no identity here; the text is tokenized once.
+    Documents need no identity here; tokens are counted once per exact word.
     """
-    toks = materialize(words(docs.select("text"), []), "corpus-tokens")
+    table = materialize(words(docs.select("text"), []).groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word-table")
+    w, n = F.col("word"), F.col("n")
+    caps = table.groupBy(F.lower(w).alias("word_lower")).agg(
+        F.sum(n).alias("total_count"), F.sum(F.when(starts_upper_legacy(w), n).otherwise(0)).alias("capitalized_count")
+    ).where((F.col("total_count") > 10) & (F.col("capitalized_count") / F.col("total_count") > 0.5))
     out = out_dir.rstrip("/")
-    mostly_capitalized(toks, "legacy").write.mode("overwrite").parquet(f"{out}/mostly_capitalized_legacy")
-    abbreviation_counts(toks, "short").write.mode("overwrite").parquet(f"{out}/short_abbreviation_counts")
-    abbreviation_counts(toks, "dotted").write.mode("overwrite").parquet(f"{out}/dotted_abbreviation_counts")
-    return word_summary(toks).drop("total_chars")
+    caps.write.mode("overwrite").parquet(f"{out}/mostly_capitalized_legacy")
+    for kind, test in (("short", is_short_candidate), ("dotted", is_dotted_candidate)):
+        raw = table.where(test(w)).select("word", n.alias("count")).orderBy(F.col("count").desc(), w.asc())
+        raw.write.mode("overwrite").parquet(f"{out}/{kind}_abbreviation_counts")
+    return table_summary(table)
 
 
 def token_totals(toks: DataFrame) -> DataFrame:

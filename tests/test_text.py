@@ -161,3 +161,29 @@ def test_one_pass_tokens_equal_split_tokens(spark, texts):
     c = tx.token_context(d).select("shard", "line_no", "prev", "word")
     n = tx.word_neighbours(d)
     assert c.exceptAll(n).count() == 0 and n.exceptAll(c).count() == 0
+
+
+def test_job_reports_equal_standalone_reports(spark, data_dir, tmp_path):
+    from tessera.plans.text_jobs import corpus_word_report_legacy
+
+    docs = scan_corpus(spark.read.parquet(f"{data_dir}/odd/wiki_lines.parquet")).select("shard", "line_no", "text")
+    out, legacy = str(tmp_path / "new"), str(tmp_path / "old")
+    s1 = corpus_word_report(docs, out).first()
+    s2 = corpus_word_report_legacy(docs, legacy).first()
+    toks = tx.words(docs)
+    expected = {
+        f"{out}/mostly_capitalized": tx.mostly_capitalized(toks),
+        f"{out}/short_abbreviations": tx.short_abbreviations(tx.word_neighbours(docs)),
+        f"{out}/dotted_abbreviations": tx.dotted_abbreviations(toks),
+        f"{legacy}/mostly_capitalized_legacy": tx.mostly_capitalized(toks, "legacy"),
+        f"{legacy}/short_abbreviation_counts": tx.abbreviation_counts(toks, "short"),
+        f"{legacy}/dotted_abbreviation_counts": tx.abbreviation_counts(toks, "dotted"),
+    }
+    for path, df in expected.items():
+        got = spark.read.parquet(path)
+        assert got.exceptAll(df).count() == 0 and df.exceptAll(got).count() == 0, path
+    ws = word_summary(toks).first()
+    for s in (s1, s2):
+        assert (s.token_count, s.longest_word, s.longest_length, s.top_latin_word, s.top_latin_count) == (
+            ws.token_count, ws.longest_word, ws.longest_length, ws.top_latin_word, ws.top_latin_count)
+        assert s.avg_word_length == pytest.approx(ws.avg_word_length)
