@@ -10,7 +10,7 @@ from tessera.plans.tables import read_table
 from tessera.session import fresh_dir
 from tessera.sources import int_blocks as ib
 from tessera.sources.layout import spread
-from tessera.sources.uint32_files import read_uint32, write_uint32
+from tessera.sources.uint32_files import file_ranges, range_partials, read_uint32, write_uint32
 
 
 def _blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,5 +72,10 @@ def uint32_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def uint32_file_stats(spark: SparkSession, path: str) -> DataFrame:
-    """Exact sum, min and max of real uint32 files under ``path`` (the file-based form of uint32_stats)."""
-    return ops.integer_stats(read_uint32(spark, path, columns=("value",)))
+    """Exact sum, min and max of real uint32 files under ``path`` (the file-based form of uint32_stats).
+
+    Files are read in parallel byte ranges aligned to 4 bytes; each range is
+    reduced in its task and the partials are merged exactly.
+    """
+    partials = range_partials(file_ranges(spark, path))
+    return ops.merge_partials(partials).select("total_sum", "min_value", "max_value")

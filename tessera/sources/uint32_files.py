@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceArrowWriter,
@@ -200,3 +201,61 @@ def write_uint32(df: DataFrame, path: str, column: str = "value") -> None:
     """Write ``column`` as headerless big-endian 4-byte records, one file per partition."""
     register(df.sparkSession)
     df.select(column).write.format("uint32").option("column", column).mode("append").save(path)
+
+
+def file_ranges(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """One row per aligned byte range of every file under ``path``: (path, start, length).
+
+    Files are listed and checked first (missing path, empty or misaligned file
+    fail with an error naming it); ranges are then generated by Spark.
+    """
+    files = list_value_files(path)
+    for uri, _, size in files:
+        check_value_file(uri, size)
+    step = max(4, range_bytes - range_bytes % 4)
+    listing = spark.createDataFrame([(uri, size) for uri, _, size in files], "path string, size bigint")
+    starts = F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(step).cast("long"))
+    ranges = listing.select("path", "size", F.explode(starts).alias("start"))
+    return ranges.select("path", "start", F.least(F.lit(step), F.col("size") - F.col("start")).alias("length"))
+
+
+def _range_partials(batches):
+    out = {"path": [], "n": [], "s": [], "mn": [], "mx": []}
+    for batch in batches:
+        d = batch.to_pydict()
+        for uri, start, length in zip(d["path"], d["start"], d["length"]):
+            filesystem, p = _fs(uri)
+            n = s = 0
+            mn, mx = None, None
+            with filesystem.open_input_file(p) as f:
+                f.seek(start)
+                done = 0
+                while done < length:
+                    want = min(BATCH_BYTES, length - done)
+                    buf = f.read(want)
+                    if len(buf) != want:
+                        raise OSError(f"file {uri} ended early")
+                    v = np.frombuffer(buf, dtype=">u4")
+                    n += len(v)
+                    s += int(v.sum(dtype=np.uint64))
+                    lo, hi = int(v.min()), int(v.max())
+                    mn = lo if mn is None else min(mn, lo)
+                    mx = hi if mx is None else max(mx, hi)
+                    done += want
+            for k, x in zip(out, (uri, n, s, mn, mx)):
+                out[k].append(x)
+    yield pa.RecordBatch.from_pydict(
+        out, schema=pa.schema([("path", pa.string())] + [(k, pa.int64()) for k in ("n", "s", "mn", "mx")])
+    )
+
+
+def range_partials(ranges: DataFrame) -> DataFrame:
+    """Partial statistics (path, n, s, mn, mx) of each byte range, computed in its task.
+
+    A 64 MiB range holds 2^24 values, so its sum fits a long; callers add the
+    partials exactly as DECIMAL(38,0).
+    """
+    ship_by_value()
+    return ranges.repartition(ranges.sparkSession.sparkContext.defaultParallelism).mapInArrow(
+        _range_partials, "path string, n bigint, s bigint, mn bigint, mx bigint"
+    )

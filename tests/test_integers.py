@@ -123,3 +123,18 @@ def test_block_reports_match_reference_sql(spark, data_dir, sf):
     partials = ib.block_partials(ib.valid_blocks(blocks))
     assert_same_rows(ops.merge_partials(partials, ("path",)).select("path", "n_values", "total_sum", "min_value", "max_value"),
                      duck(d, integer_sql.UINT32_STATS_PER_FILE_SQL))
+
+
+def test_file_stats_by_ranges(spark, scratch):
+    from tessera.operators.integers import random_uint32
+    from tessera.plans.integer_queries import uint32_file_stats
+    from tessera.sources.uint32_files import file_ranges, range_partials
+
+    df = random_uint32(spark, 30001, seed=5, partitions=3)
+    target = f"{scratch}/gen"
+    write_uint32(df, target)
+    expected = ops.integer_stats(df).first()
+    got = uint32_file_stats(spark, target).first()
+    assert tuple(got) == tuple(expected)
+    small = ops.merge_partials(range_partials(file_ranges(spark, target, range_bytes=1000))).first()
+    assert (small.total_sum, small.n_values) == (expected.total_sum, 30001)
