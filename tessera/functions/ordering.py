@@ -35,20 +35,24 @@ def time_id_key(offset_micros: Column, trade_id: Column) -> Column:
     return _dec(offset_micros) * F.expr(f"CAST({_ID_DIGITS} AS DECIMAL(38,0))") + shifted_id(trade_id)
 
 
-def seeded_rank(trade_id: Column, seed: int) -> Column:
-    """A pseudo-random rank in [0, 2^31 - 1) of a trade id, fixed for a given seed."""
+def seeded_rank(trade_id: Column, offset_micros: Column, seed: int) -> Column:
+    """A pseudo-random rank in [0, 2^31 - 1) of a row, from its trade id and time offset, fixed for a seed."""
     p = F.lit(_PRIME)
-    k1 = F.pmod(F.pmod(trade_id, p) * F.lit(_MIX_A) + F.lit(seed % _PRIME), p)
+    k1 = F.pmod(F.pmod(trade_id, p) * F.lit(_MIX_A) + F.pmod(offset_micros, p) + F.lit(seed % _PRIME), p)
     return F.pmod(F.pmod(k1 * k1, p) * F.lit(_MIX_B) + k1, p)
 
 
-def pick_key(trade_id: Column, seed: int) -> Column:
-    """Seeded rank, ties broken by trade id, as one exact decimal."""
-    return _dec(seeded_rank(trade_id, seed)) * F.expr(f"CAST({_ID_DIGITS} AS DECIMAL(38,0))") + shifted_id(trade_id)
+def pick_key(trade_id: Column, offset_micros: Column, seed: int) -> Column:
+    """Seeded rank, ties broken by trade id, as one exact decimal.
 
+    Rows left tied share trade id and time; in a tick table those are copies.
+    """
+    rank = seeded_rank(trade_id, offset_micros, seed)
+    return _dec(rank) * F.expr(f"CAST({_ID_DIGITS} AS DECIMAL(38,0))") + shifted_id(trade_id)
 
-def seeded_rank_sql(trade_id_sql: str, seed: int) -> str:
+
+def seeded_rank_sql(trade_id_sql: str, offset_sql: str, seed: int) -> str:
     """The same rank as a portable SQL expression (used by reference SQL in tests)."""
     p = _PRIME
-    k1 = f"((({trade_id_sql} % {p} + {p}) % {p}) * {_MIX_A} + {seed % p}) % {p}"
+    k1 = f"((({trade_id_sql} % {p} + {p}) % {p}) * {_MIX_A} + (({offset_sql}) % {p}) + {seed % p}) % {p}"
     return f"((({k1}) * ({k1}) % {p}) * {_MIX_B} + ({k1})) % {p}"

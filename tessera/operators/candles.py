@@ -62,7 +62,7 @@ def candle_aggregates(seed: int) -> list[Column]:
         F.min(price).alias("low"),
         F.min_by(price, order).alias("open"),
         F.max_by(price, order).alias("close"),
-        F.min_by(price, pick_key(F.col("trade_id"), seed)).alias("random"),
+        F.min_by(price, pick_key(F.col("trade_id"), F.col("_offset"), seed)).alias("random"),
         F.count(price).alias("num_trades"),
         F.sum(notional(price, qty)).alias("_volume"),
     ]

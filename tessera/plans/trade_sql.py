@@ -138,7 +138,8 @@ SPAN_FILTER_SQL = """SELECT * FROM trade_ticks WHERE "timestamp" >= 173568960000
 
 def bucketed_sql(interval: str, seed: int, source: str = "trade_ticks") -> str:
     iv = parse_interval(interval)
-    sql = BUCKETED_TICKS_SQL.format(iv=iv, rank=seeded_rank_sql("trade_id", seed))
+    offset = f'((("timestamp" % {iv}) + {iv}) % {iv})'
+    sql = BUCKETED_TICKS_SQL.format(iv=iv, rank=seeded_rank_sql("trade_id", offset, seed))
     return sql.replace("FROM trade_ticks", f"FROM {source}")
 
 
