@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,12 @@ from tessera.sources.layout import spread
 from tessera.sources.uint32_files import file_ranges, range_partials, read_uint32, write_uint32
 
 
+log = logging.getLogger("tessera.integers")
+
+# At most this many refused files are named in the log of a scan.
+REPORTED_REFUSALS = 100
+
+
 def _blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "int_blocks"))
 
@@ -30,7 +38,12 @@ def _values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def uint32_file_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _values(spark, tables_dir)
+    """Values of every valid file; each refused file is reported by name with its status."""
+    vblocks, status = _checked(spark, tables_dir)
+    refused = status.where(F.col("status") != "ok")
+    for row in refused.orderBy("path").limit(REPORTED_REFUSALS).collect():
+        log.warning("refused %s: %s (%s bytes)", row.path, row.status, row.file_length)
+    return ib.block_values(vblocks)
 
 
 def uint32_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -109,8 +109,8 @@ class Uint32Reader(DataSourceReader):
 
 @dataclass
 class StagedFile(WriterCommitMessage):
-    staged: str
-    final: str
+    staged: str | None
+    final: str | None
 
 
 class Uint32Writer(DataSourceArrowWriter):
@@ -128,22 +128,32 @@ class Uint32Writer(DataSourceArrowWriter):
         name = f"part-{part:05d}-{self.run}.bin"
         staged = f"{self.path}/_staging-{self.run}/{attempt}-{name}"
         filesystem, p = _fs(staged)
-        filesystem.create_dir(p.rsplit("/", 1)[0], recursive=True)
-        with filesystem.open_output_stream(p) as out:
+        out = None
+        try:
             for batch in iterator:
                 col = batch.column(self.column)
                 if col.null_count:
                     raise ValueError("null value cannot be written as uint32")
                 values = col.to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
-                if len(values) and (values.min() < 0 or values.max() > MAX_UINT32):
+                if not len(values):
+                    continue
+                if values.min() < 0 or values.max() > MAX_UINT32:
                     bad = values[(values < 0) | (values > MAX_UINT32)][0]
                     raise ValueError(f"value {bad} is outside the unsigned 32-bit range")
+                if out is None:
+                    filesystem.create_dir(p.rsplit("/", 1)[0], recursive=True)
+                    out = filesystem.open_output_stream(p)
                 out.write(values.astype(">u4").tobytes())
+        finally:
+            if out is not None:
+                out.close()
+        if out is None:
+            return StagedFile(None, None)
         return StagedFile(staged, f"{self.path}/{name}")
 
     def commit(self, messages):
         for m in messages:
-            if m is None:
+            if m is None or m.staged is None:
                 continue
             filesystem, src = _fs(m.staged)
             filesystem.move(src, _fs(m.final)[1])
@@ -198,7 +208,7 @@ def read_uint32(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES,
 
 
 def write_uint32(df: DataFrame, path: str, column: str = "value") -> None:
-    """Write ``column`` as headerless big-endian 4-byte records, one file per partition."""
+    """Write ``column`` as headerless big-endian 4-byte records, one file per non-empty partition."""
     register(df.sparkSession)
     df.select(column).write.format("uint32").option("column", column).mode("append").save(path)
 

@@ -138,3 +138,11 @@ def test_file_stats_by_ranges(spark, scratch):
     assert tuple(got) == tuple(expected)
     small = ops.merge_partials(range_partials(file_ranges(spark, target, range_bytes=1000))).first()
     assert (small.total_sum, small.n_values) == (expected.total_sum, 30001)
+
+
+def test_empty_partitions_write_no_file(spark, scratch):
+    df = spark.createDataFrame([(1,), (2,)], "value long").repartition(5)
+    write_uint32(df, f"{scratch}/few")
+    parts = [f for f in os.listdir(f"{scratch}/few") if f.endswith(".bin")]
+    assert 1 <= len(parts) <= 2
+    assert sorted(r.value for r in read_uint32(spark, f"{scratch}/few").collect()) == [1, 2]
