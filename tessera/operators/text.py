@@ -30,9 +30,14 @@ from tessera.functions.text import (
 DOC_ID = ("shard", "line_no")
 
 
+# Token rows are generated with the outer generators and their null rows dropped
+# afterwards: for a plain generator the optimizer infers a ``size(array) > 0``
+# filter below it, which would evaluate the tokenizing expression twice per text.
+
+
 def tokens(docs: DataFrame, id_cols: Sequence[str] = DOC_ID) -> DataFrame:
     """One row per kept token: identity, ``pos`` (piece index before dropping) and ``word``."""
-    exploded = docs.select(*id_cols, F.posexplode(pieces(F.col("text"))).alias("pos", "_piece"))
+    exploded = docs.select(*id_cols, F.posexplode_outer(pieces(F.col("text"))).alias("pos", "_piece"))
     words = exploded.select(*id_cols, F.col("pos").cast("int").alias("pos"), word_of(F.col("_piece")).alias("word"))
     return words.where(F.col("word") != F.lit(""))
 
@@ -43,20 +48,21 @@ def words(docs: DataFrame, id_cols: Sequence[str] = DOC_ID) -> DataFrame:
     Same tokens as ``tokens``, read in one regex pass over each text; use it for
     every report that does not need positions.
     """
-    return docs.select(*id_cols, F.explode(token_words(F.col("text"))).alias("word"))
+    out = docs.select(*id_cols, F.explode_outer(token_words(F.col("text"))).alias("word"))
+    return out.where(F.col("word").isNotNull())
 
 
 def word_neighbours(docs: DataFrame, id_cols: Sequence[str] = DOC_ID) -> DataFrame:
     """Every kept token with its previous kept token (``prev``, null first), without positions."""
     arr = docs.select(*id_cols, token_words(F.col("text")).alias("_w"))
-    ex = arr.select(*id_cols, "_w", F.posexplode("_w").alias("_k", "word"))
+    ex = arr.select(*id_cols, "_w", F.posexplode_outer("_w").alias("_k", "word")).where(F.col("word").isNotNull())
     return ex.select(*id_cols, F.get(F.col("_w"), F.col("_k") - 1).alias("prev"), "word")
 
 
 def token_context(docs: DataFrame, id_cols: Sequence[str] = DOC_ID) -> DataFrame:
     """Every kept token with the previous and next kept token of its document (null at the ends)."""
     arr = docs.select(*id_cols, token_array(F.col("text")).alias("_toks"))
-    ex = arr.select(*id_cols, "_toks", F.posexplode("_toks").alias("_k", "_t"))
+    ex = arr.select(*id_cols, "_toks", F.posexplode_outer("_toks").alias("_k", "_t")).where(F.col("_t").isNotNull())
     return ex.select(
         *id_cols,
         F.col("_t.pos").alias("pos"),
