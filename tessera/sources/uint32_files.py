@@ -29,6 +29,7 @@ from pyspark.sql.datasource import (
 )
 
 from tessera.functions.executor import ship_by_value
+from tessera.sources.files import exists
 
 # Bytes per read partition and per decoded batch; both multiples of 4.
 RANGE_BYTES = 64 * 1024 * 1024
@@ -37,6 +38,8 @@ MAX_UINT32 = 4294967295
 
 
 def _fs(path: str):
+    if path.startswith("file:/") and not path.startswith("file:///"):
+        path = "file://" + path[len("file:"):]
     return pafs.FileSystem.from_uri(path)
 
 
@@ -216,17 +219,20 @@ def write_uint32(df: DataFrame, path: str, column: str = "value") -> None:
 def file_ranges(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """One row per aligned byte range of every file under ``path``: (path, start, length).
 
-    Files are listed and checked first (missing path, empty or misaligned file
-    fail with an error naming it); ranges are then generated by Spark.
+    Files are listed by Spark (``binaryFile`` with only path and length selected
+    reads no content) and checked before any range is read: a missing path, or an
+    empty or misaligned file, fails with an error naming it.
     """
-    files = list_value_files(path)
-    for uri, _, size in files:
-        check_value_file(uri, size)
+    if not exists(spark, path):
+        raise FileNotFoundError(f"input path {path} not found")
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "length")
+    bad = listing.where((F.col("length") == 0) | (F.pmod(F.col("length"), F.lit(4)) != 0)).orderBy("path").limit(1).collect()
+    if bad:
+        check_value_file(bad[0]["path"], int(bad[0]["length"]))
     step = max(4, range_bytes - range_bytes % 4)
-    listing = spark.createDataFrame([(uri, size) for uri, _, size in files], "path string, size bigint")
-    starts = F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(step).cast("long"))
-    ranges = listing.select("path", "size", F.explode(starts).alias("start"))
-    return ranges.select("path", "start", F.least(F.lit(step), F.col("size") - F.col("start")).alias("length"))
+    starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(step).cast("long"))
+    ranges = listing.select("path", "length", F.explode(starts).alias("start"))
+    return ranges.select("path", "start", F.least(F.lit(step), F.col("length") - F.col("start")).alias("length"))
 
 
 def _range_partials(batches):

@@ -146,3 +146,17 @@ def test_empty_partitions_write_no_file(spark, scratch):
     parts = [f for f in os.listdir(f"{scratch}/few") if f.endswith(".bin")]
     assert 1 <= len(parts) <= 2
     assert sorted(r.value for r in read_uint32(spark, f"{scratch}/few").collect()) == [1, 2]
+
+
+def test_file_stats_refuse_bad_files(spark, scratch):
+    from tessera.plans.integer_queries import uint32_file_stats
+
+    os.makedirs(f"{scratch}/mixed")
+    with open(f"{scratch}/mixed/a.bin", "wb") as f:
+        f.write(encode([1, 2]))
+    with open(f"{scratch}/mixed/b.bin", "wb") as f:
+        f.write(b"123")
+    with pytest.raises(ValueError, match="b.bin"):
+        uint32_file_stats(spark, f"{scratch}/mixed")
+    with pytest.raises(FileNotFoundError):
+        uint32_file_stats(spark, f"{scratch}/nothing-here")
