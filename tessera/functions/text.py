@@ -46,6 +46,17 @@ def all_caps(word: Column) -> Column:
     return word.rlike(UPPER_CHAR) & ~word.rlike(LOWER_OR_TITLE_CHAR)
 
 
+def suitable_short(prev: Column, word: Column) -> Column:
+    """A short candidate counts as an abbreviation unless it is all capitals (initials such as
+    ``А.``) or the previous word starts with a capital (a name, as in ``Song Li.``)."""
+    return ~all_caps(word) & ~F.coalesce(starts_upper(prev), F.lit(False))
+
+
+def suitable_dotted(word: Column) -> Column:
+    """A dotted candidate counts as an abbreviation unless it is all capitals (``U.S.``)."""
+    return ~all_caps(word)
+
+
 def is_latin(word: Column) -> Column:
     return word.rlike(LATIN_WORD)
 

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import (
-    all_caps,
     is_dotted_candidate,
     is_latin,
     is_short_candidate,
     pieces,
     starts_upper,
     starts_upper_legacy,
+    suitable_dotted,
+    suitable_short,
     token_array,
     token_words,
     word_of,
@@ -178,15 +179,14 @@ def short_abbreviations(context: DataFrame, min_share: float = 0.5, limit: int |
     word starts with a capital (names such as ``Song Li.``).
     """
     cands = context.where(is_short_candidate(F.col("word")))
-    suitable = ~all_caps(F.col("word")) & ~F.coalesce(starts_upper(F.col("prev")), F.lit(False))
-    out = _stable(cands, suitable, min_share).orderBy(F.col("total_count").desc(), F.col("word_lower").asc())
+    out = _stable(cands, suitable_short(F.col("prev"), F.col("word")), min_share).orderBy(F.col("total_count").desc(), F.col("word_lower").asc())
     return out.limit(limit) if limit is not None else out
 
 
 def dotted_abbreviations(toks: DataFrame, min_share: float = 0.5, limit: int | None = None) -> DataFrame:
     """Stable dotted abbreviations (т.п., н.э.); all-capital forms such as U.S. are not suitable."""
     cands = toks.where(is_dotted_candidate(F.col("word")))
-    out = _stable(cands, ~all_caps(F.col("word")), min_share).orderBy(F.col("total_count").desc(), F.col("word_lower").asc())
+    out = _stable(cands, suitable_dotted(F.col("word")), min_share).orderBy(F.col("total_count").desc(), F.col("word_lower").asc())
     return out.limit(limit) if limit is not None else out
 
 

@@ -12,6 +12,7 @@ from tessera.functions.text import (
     is_short_candidate,
     starts_upper,
     starts_upper_legacy,
+    suitable_dotted,
 )
 from tessera.operators.text import word_neighbours, words
 from tessera.session import materialize
@@ -78,7 +79,7 @@ def _weighted_reports(table: DataFrame, min_count: int = 10, min_share: float =
     dotted = (
         table.where(is_dotted_candidate(w))
         .groupBy(lower)
-        .agg(F.sum(n).alias("total_count"), F.sum(F.when(~all_caps(w), n).otherwise(0)).alias("suitable_count"))
+        .agg(F.sum(n).alias("total_count"), F.sum(F.when(suitable_dotted(w), n).otherwise(0)).alias("suitable_count"))
         .where(F.col("suitable_count") / F.col("total_count") > min_share)
         .orderBy(F.col("total_count").desc(), F.col("word_lower").asc())
     )

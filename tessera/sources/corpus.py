@@ -28,9 +28,14 @@ def read_dump(spark, paths) -> DataFrame:
     there, so numbering is exact; use it for dumps of many moderate files.  The
     shard is the file path and ``line_no`` the zero-based line number.
     """
-    files = spark.read.option("wholetext", "true").text(paths).select(F.col("_metadata.file_path").alias("shard"), "value")
+    files = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("shard"), "value")
     arr = F.split(F.col("value"), "\n", -1)
     # A final newline ends the last line; it does not start an empty one.
     arr = F.when(F.element_at(arr, -1) == F.lit(""), F.slice(arr, 1, F.size(arr) - 1)).otherwise(arr)
     lines = files.select("shard", F.posexplode(arr).alias("line_no", "value"))
     return lines.select("shard", F.col("line_no").cast("long"), "value")
+
+
+def read_corpus(spark, paths) -> DataFrame:
+    """Raw dump files as documents: (shard, line_no, url, title, text)."""
+    return scan_corpus(read_dump(spark, paths))

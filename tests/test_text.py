@@ -187,3 +187,15 @@ def test_job_reports_equal_standalone_reports(spark, data_dir, tmp_path):
         assert (s.token_count, s.longest_word, s.longest_length, s.top_latin_word, s.top_latin_count) == (
             ws.token_count, ws.longest_word, ws.longest_length, ws.top_latin_word, ws.top_latin_count)
         assert s.avg_word_length == pytest.approx(ws.avg_word_length)
+
+
+def test_read_corpus_from_files(spark, tmp_path):
+    from tessera.sources.corpus import read_corpus
+
+    (tmp_path / "wiki_00.txt").write_text("u1\tt1\tone two\n\nu3\tt3\tthree\n", encoding="utf-8")
+    (tmp_path / "wiki_01.txt").write_text("u4\tt4\tfour", encoding="utf-8")
+    rows = sorted((r.shard.rsplit("/", 1)[-1], r.line_no, r.url, r.text) for r in read_corpus(spark, str(tmp_path)).collect())
+    assert rows == [
+        ("wiki_00.txt", 0, "u1", "one two"), ("wiki_00.txt", 1, "", None), ("wiki_00.txt", 2, "u3", "three"),
+        ("wiki_01.txt", 0, "u4", "four"),
+    ]
