@@ -33,6 +33,16 @@ TOKEN_IN_TEXT = (
 LOWER_OR_TITLE_CHAR = "[\\p{IsLowercase}\\p{Lt}]"
 
 
+def fold_case(word: Column) -> Column:
+    """Lower-case a word code point by code point.
+
+    Java's lower-casing turns a capital sigma that ends a word into the final
+    form; mapping it to the ordinary small sigma first keeps every character's
+    mapping independent of its neighbours.
+    """
+    return F.lower(F.translate(word, "Σ", "σ"))
+
+
 def starts_upper(word: Column) -> Column:
     return word.rlike(UPPER_START)
 

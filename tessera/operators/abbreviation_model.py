@@ -14,6 +14,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.text import fold_case
+
 # Probability of a period after an abbreviation under the alternative hypothesis.
 ABBREVIATION_PERIOD_PROB = 0.99
 # Score at or above which a type is taken to be an abbreviation.
@@ -30,7 +32,7 @@ def abbreviation_model(toks: DataFrame) -> DataFrame:
     """
     w = F.col("word")
     has_dot = w.endswith(".")
-    base = F.lower(F.regexp_replace(w, "\\.$", ""))
+    base = fold_case(F.regexp_replace(w, "\\.$", ""))
     typed = toks.select(base.alias("word_type"), has_dot.alias("_dot"))
     totals = typed.agg(F.count(F.lit(1)).alias("n"), F.count_if("_dot").alias("d")).first()
     n_total, n_dot = int(totals["n"] or 0), int(totals["d"] or 0)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import (
+    fold_case,
     is_dotted_candidate,
     is_latin,
     is_short_candidate,
@@ -90,7 +91,7 @@ def latin_word_counts(toks: DataFrame) -> DataFrame:
     """Occurrences of each ASCII-letter word, case folded."""
     return (
         toks.where(is_latin(F.col("word")))
-        .groupBy(F.lower("word").alias("word_lower"))
+        .groupBy(fold_case("word").alias("word_lower"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
 
@@ -105,7 +106,7 @@ def word_frequencies(docs: DataFrame, id_cols: Sequence[str] = DOC_ID) -> DataFr
     Two grouped counts: per (word, document) first, which a partial aggregate
     already finishes inside the task holding the document, then per word.
     """
-    per_doc = words(docs, id_cols).groupBy(F.lower("word").alias("word_lower"), *id_cols).agg(F.count(F.lit(1)).alias("_n"))
+    per_doc = words(docs, id_cols).groupBy(fold_case("word").alias("word_lower"), *id_cols).agg(F.count(F.lit(1)).alias("_n"))
     return per_doc.groupBy("word_lower").agg(F.sum("_n").cast("long").alias("count"), F.count(F.lit(1)).alias("docs"))
 
 
@@ -129,7 +130,7 @@ def document_word_stats(docs: DataFrame, id_cols: Sequence[str] = DOC_ID) -> Dat
 def capitalization_counts(toks: DataFrame) -> DataFrame:
     """Per lower-cased word: occurrences and capitalized occurrences under both rules."""
     w = F.col("word")
-    return toks.groupBy(F.lower(w).alias("word_lower")).agg(
+    return toks.groupBy(fold_case(w).alias("word_lower")).agg(
         F.count(F.lit(1)).alias("total_count"),
         F.count_if(starts_upper(w)).alias("capitalized_unicode"),
         F.count_if(starts_upper_legacy(w)).alias("capitalized_legacy"),
@@ -148,7 +149,7 @@ def mostly_capitalized(toks: DataFrame, rule: str = "unicode", min_count: int =
     """
     test = {"unicode": starts_upper, "legacy": starts_upper_legacy}[rule]
     w = F.col("word")
-    agg = toks.groupBy(F.lower(w).alias("word_lower")).agg(
+    agg = toks.groupBy(fold_case(w).alias("word_lower")).agg(
         F.count(F.lit(1)).alias("total_count"), F.count_if(test(w)).alias("capitalized_count")
     )
     return agg.where(_mostly(F.col("total_count"), F.col("capitalized_count"), min_count, min_share))
@@ -166,7 +167,7 @@ def capitalization_rule_diff(toks: DataFrame, min_count: int = 10, min_share: fl
 
 
 def _stable(candidates: DataFrame, suitable, min_share: float) -> DataFrame:
-    agg = candidates.groupBy(F.lower("word").alias("word_lower")).agg(
+    agg = candidates.groupBy(fold_case("word").alias("word_lower")).agg(
         F.count(F.lit(1)).alias("total_count"), F.count_if(suitable).alias("suitable_count")
     )
     return agg.where(F.col("suitable_count") / F.col("total_count") > F.lit(min_share))
@@ -205,7 +206,7 @@ def approx_distinct_words(toks: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact token count and a HyperLogLog++ estimate of distinct lower-cased tokens."""
     return toks.agg(
         F.count(F.lit(1)).alias("token_count"),
-        F.approx_count_distinct(F.lower("word"), rsd).alias("distinct_words_approx"),
+        F.approx_count_distinct(fold_case("word"), rsd).alias("distinct_words_approx"),
     )
 
 
@@ -217,7 +218,7 @@ def frequent_words(toks: DataFrame, share: float = 0.01) -> DataFrame:
     bound).  One grouped count then tallies each candidate exactly and everything
     else under a null key, which also yields the total.
     """
-    lowered = toks.select(F.lower("word").alias("word_lower"))
+    lowered = toks.select(fold_case("word").alias("word_lower"))
     found = lowered.stat.freqItems(["word_lower"], share).first()
     cand = sorted(w for w in (found[0] or []) if w is not None)
     spark = toks.sparkSession

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import (
+    fold_case,
     all_caps,
     is_dotted_candidate,
     is_latin,
@@ -26,7 +27,7 @@ def word_summary(toks: DataFrame) -> DataFrame:
     """
     latin = (
         toks.where(is_latin(F.col("word")))
-        .groupBy(F.lower("word").alias("word"))
+        .groupBy(fold_case("word").alias("word"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
     stacked = toks.select(F.lit(0).alias("_kind"), "word", F.lit(None).cast("long").alias("_c")).unionByName(
@@ -65,7 +66,7 @@ def word_table(neighbours: DataFrame) -> DataFrame:
 
 def _weighted_reports(table: DataFrame, min_count: int = 10, min_share: float = 0.5):
     w, n = F.col("word"), F.col("n")
-    lower = F.lower(w).alias("word_lower")
+    lower = fold_case(w).alias("word_lower")
     caps = table.groupBy(lower).agg(
         F.sum(n).alias("total_count"), F.sum(F.when(starts_upper(w), n).otherwise(0)).alias("capitalized_count")
     ).where((F.col("total_count") > min_count) & (F.col("capitalized_count") / F.col("total_count") > min_share))
@@ -89,7 +90,7 @@ def _weighted_reports(table: DataFrame, min_count: int = 10, min_share: float =
 def table_summary(table: DataFrame) -> DataFrame:
     """The summary row of word_summary, computed from a word table (word, n)."""
     w, n = F.col("word"), F.col("n")
-    latin = table.where(is_latin(w)).groupBy(F.lower(w).alias("word")).agg(F.sum(n).alias("_c"))
+    latin = table.where(is_latin(w)).groupBy(fold_case(w).alias("word")).agg(F.sum(n).alias("_c"))
     stacked = table.select(F.lit(0).alias("_kind"), "word", "n").unionByName(
         latin.select(F.lit(1).alias("_kind"), "word", F.col("_c").alias("n"))
     )
@@ -131,7 +132,7 @@ def corpus_word_report_legacy(docs: DataFrame, out_dir: str) -> DataFrame:
     """
     table = materialize(words(docs.select("text"), []).groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word-table")
     w, n = F.col("word"), F.col("n")
-    caps = table.groupBy(F.lower(w).alias("word_lower")).agg(
+    caps = table.groupBy(fold_case(w).alias("word_lower")).agg(
         F.sum(n).alias("total_count"), F.sum(F.when(starts_upper_legacy(w), n).otherwise(0)).alias("capitalized_count")
     ).where((F.col("total_count") > 10) & (F.col("capitalized_count") / F.col("total_count") > 0.5))
     out = out_dir.rstrip("/")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.text import is_latin, starts_upper
+from tessera.functions.text import fold_case, is_latin, starts_upper
 from tessera.operators.text import tokens
 from tessera.sources.corpus import scan_corpus
 from tessera.streaming.common import file_stream, latest_by_key, read_batches, run_to_end, write_batch
@@ -36,7 +36,7 @@ def _tokens(lines: DataFrame) -> DataFrame:
 
 def stream_latin_counts(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
     toks = _tokens(lines).where(is_latin(F.col("word")))
-    agg = toks.groupBy(F.lower("word").alias("word_lower")).agg(F.count(F.lit(1)).alias("count"))
+    agg = toks.groupBy(fold_case("word").alias("word_lower")).agg(F.count(F.lit(1)).alias("count"))
     run_to_end(agg, checkpoint, lambda df, bid: write_batch(df, f"{out_dir}/changes", bid))
 
 
@@ -46,7 +46,7 @@ def read_stream_latin_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_capitalization(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
     w = F.col("word")
-    agg = _tokens(lines).groupBy(F.lower(w).alias("word_lower")).agg(
+    agg = _tokens(lines).groupBy(fold_case(w).alias("word_lower")).agg(
         F.count(F.lit(1)).alias("total_count"), F.count_if(starts_upper(w)).alias("capitalized_count")
     )
     run_to_end(agg, checkpoint, lambda df, bid: write_batch(df, f"{out_dir}/changes", bid))

@@ -199,3 +199,12 @@ def test_read_corpus_from_files(spark, tmp_path):
         ("wiki_00.txt", 0, "u1", "one two"), ("wiki_00.txt", 1, "", None), ("wiki_00.txt", 2, "u3", "three"),
         ("wiki_01.txt", 0, "u4", "four"),
     ]
+
+
+def test_case_folding_is_per_code_point(spark):
+    from tessera.functions.text import fold_case
+
+    df = spark.createDataFrame([("ΟΔΟΣ",), ("ΑΣ五",), ("Ёлка",), ("ÉMILE",)], "w string")
+    assert [r[0] for r in df.select(fold_case(df.w)).collect()] == ["οδοσ", "ασ五", "ёлка", "émile"]
+    d = spark.createDataFrame([("s", 0, "ΟΔΟΣ οδοσ")], "shard string, line_no long, text string")
+    assert [tuple(r) for r in tx.word_frequencies(d).collect()] == [("οδοσ", 2, 1)]
