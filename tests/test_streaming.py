@@ -65,3 +65,36 @@ def test_block_stats_stream_holds_incomplete_files(spark, data_dir, tmp_path):
     si.stream_block_partials(si.block_stream(spark, src + "/*"), out, ckpt)
     batch = merge_partials(ib.block_partials(ib.valid_blocks(blocks))).select("total_sum", "min_value", "max_value")
     assert same(si.read_stream_stats(spark, out), batch)
+
+
+def test_side_vwap_stream_restart(spark, data_dir, tmp_path):
+    import shutil
+
+    from tessera.operators.sides import side_vwap
+
+    ticks = spark.read.parquet(f"{data_dir}/odd/trade_ticks.parquet")
+    split_into_files(ticks, str(tmp_path / "all"), 2)
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    shutil.copytree(tmp_path / "all" / "part=0-of-2", f"{src}/a")
+    s.stream_side_vwap(s.tick_stream(spark, src + "/*"), "1m", out, ckpt)
+    shutil.copytree(tmp_path / "all" / "part=1-of-2", f"{src}/b")
+    s.stream_side_vwap(s.tick_stream(spark, src + "/*"), "1m", out, ckpt)
+    cols = ["pair", "trade_type", "timestamp", "num_trades"]
+    assert same(s.read_stream_side_vwap(spark, out).select(*cols), side_vwap(ticks, "1m").select(*cols))
+
+
+def test_archive_stream_restart(spark, data_dir, tmp_path):
+    import shutil
+
+    from tessera.sources.archives import decode_archives, trade_rows
+    from tessera.streaming import archives as sa
+
+    arch = spark.read.parquet(f"{data_dir}/odd/trade_archives.parquet")
+    split_into_files(arch, str(tmp_path / "all"), 2)
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    shutil.copytree(tmp_path / "all" / "part=0-of-2", f"{src}/a")
+    sa.stream_ingest(sa.archive_stream(spark, src + "/*"), out, ckpt)
+    sa.stream_ingest(sa.archive_stream(spark, src + "/*"), out, ckpt)  # nothing new: no repeat
+    shutil.copytree(tmp_path / "all" / "part=1-of-2", f"{src}/b")
+    sa.stream_ingest(sa.archive_stream(spark, src + "/*"), out, ckpt)
+    assert same(sa.read_stream_ingest(spark, out), trade_rows(decode_archives(arch)))
