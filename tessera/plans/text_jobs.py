@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,6 @@ from tessera.functions.text import (
     suitable_dotted,
 )
 from tessera.operators.text import word_neighbours, words
-from tessera.session import materialize
 
 
 def word_summary(toks: DataFrame) -> DataFrame:
@@ -114,15 +114,25 @@ def table_summary(table: DataFrame) -> DataFrame:
 
 
 def corpus_word_report(docs: DataFrame, out_dir: str, id_cols=("shard", "line_no")) -> DataFrame:
-    """The text job: count tokens once into a word table (kept in the shared folder),
-    write the capitalization and both abbreviation reports from it, return the summary row."""
-    table = materialize(word_table(word_neighbours(docs, id_cols)), "word-table")
-    caps, short, dotted = _weighted_reports(table)
-    out = out_dir.rstrip("/")
-    caps.write.mode("overwrite").parquet(f"{out}/mostly_capitalized")
-    short.write.mode("overwrite").parquet(f"{out}/short_abbreviations")
-    dotted.write.mode("overwrite").parquet(f"{out}/dotted_abbreviations")
-    return table_summary(table)
+    """The text job: count tokens once into a word table, write the capitalization and both
+    abbreviation reports from it, return the summary row.
+
+    The word table has one row per distinct (word, previous word starts upper case)
+    and a short lineage, so it is kept with ``persist`` (a lost block is recomputed)
+    and the summary is computed before it is released.
+    """
+    table = word_table(word_neighbours(docs, id_cols)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        caps, short, dotted = _weighted_reports(table)
+        out = out_dir.rstrip("/")
+        caps.write.mode("overwrite").parquet(f"{out}/mostly_capitalized")
+        short.write.mode("overwrite").parquet(f"{out}/short_abbreviations")
+        dotted.write.mode("overwrite").parquet(f"{out}/dotted_abbreviations")
+        summary = table_summary(table)
+        summary.write.mode("overwrite").parquet(f"{out}/summary")
+    finally:
+        table.unpersist()
+    return table.sparkSession.read.parquet(f"{out}/summary")
 
 
 def corpus_word_report_legacy(docs: DataFrame, out_dir: str) -> DataFrame:
@@ -130,7 +140,14 @@ def corpus_word_report_legacy(docs: DataFrame, out_dir: str) -> DataFrame:
 
     Documents need no identity here; tokens are counted once per exact word.
     """
-    table = materialize(words(docs.select("text"), []).groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word-table")
+    table = words(docs.select("text"), []).groupBy("word").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _legacy_reports(table, out_dir)
+    finally:
+        table.unpersist()
+
+
+def _legacy_reports(table: DataFrame, out_dir: str) -> DataFrame:
     w, n = F.col("word"), F.col("n")
     caps = table.groupBy(fold_case(w).alias("word_lower")).agg(
         F.sum(n).alias("total_count"), F.sum(F.when(starts_upper_legacy(w), n).otherwise(0)).alias("capitalized_count")
@@ -140,7 +157,8 @@ def corpus_word_report_legacy(docs: DataFrame, out_dir: str) -> DataFrame:
     for kind, test in (("short", is_short_candidate), ("dotted", is_dotted_candidate)):
         raw = table.where(test(w)).select("word", n.alias("count")).orderBy(F.col("count").desc(), w.asc())
         raw.write.mode("overwrite").parquet(f"{out}/{kind}_abbreviation_counts")
-    return table_summary(table)
+    table_summary(table).write.mode("overwrite").parquet(f"{out}/summary")
+    return table.sparkSession.read.parquet(f"{out}/summary")
 
 
 def token_totals(toks: DataFrame) -> DataFrame:
