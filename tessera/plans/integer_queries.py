@@ -22,14 +22,17 @@ REPORTED_REFUSALS = 100
 
 
 def _blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "int_blocks"))
+    return read_table(spark, tables_dir, "int_blocks")
 
 
 def _checked(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Blocks of valid files, and the per-file status (kept: one small row per file)."""
+    """Blocks of valid files (spread over the cores for decoding), and the per-file status.
+
+    The status needs only block lengths and is kept (one small row per file).
+    """
     blocks = _blocks(spark, tables_dir)
     status = ib.file_status(blocks).persist()
-    return ib.valid_blocks(blocks, status), status
+    return spread(ib.valid_blocks(blocks, status)), status
 
 
 def _values(spark: SparkSession, tables_dir: str) -> DataFrame:
