@@ -9,11 +9,8 @@ shared folder and return it as read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tessera.operators.candles import candles
 from tessera.operators.series import candle_returns, gap_filled_candles, side_imbalance, within_span
-from tessera.operators.sides import side_vwap
 from tessera.operators.trades import (
     SPAN_END_MICROS,
     SPAN_START_MICROS,
