@@ -164,3 +164,13 @@ def test_fetch_tolerates_missing_days(spark, tmp_path):
     got = {r.day.day: r for r in fetch_archives(m, dest, parallelism=2, timeout=5, retries=0).collect()}
     assert got[1].status == "ok" and got[2].status == "missing" and got[3].status == "missing"
     assert (tmp_path / "landing" / "AAA" / "AAA-trades-2025-01-01.zip").exists()
+
+
+def test_pair_history_writes_only_when_a_day_loads(spark, archives, tmp_path):
+    import os
+
+    got = jobs.pair_history(archives, " aaa ", "2025-01-01", "2025-01-31", str(tmp_path / "aaa"))
+    assert got.count() == 8 and got.columns == ["trade_id", "price", "quantity", "quote_qty", "timestamp", "is_buyer_maker", "is_best_match"]
+    assert jobs.pair_history(archives, "bbb", "2025-01-01", "2025-01-03", str(tmp_path / "bbb")) is None
+    assert not os.path.exists(tmp_path / "bbb")
+    assert [p for p in os.listdir(tmp_path) if "staging" in p] == []
