@@ -9,8 +9,7 @@ _INTERVAL = re.compile(r"(\d+)(ms|s|m|h|d)")
 # Microseconds per unit of an interval: milliseconds, seconds, minutes, hours, days.
 UNIT_MICROS = {"ms": 1_000, "s": 1_000_000, "m": 60_000_000, "h": 3_600_000_000, "d": 86_400_000_000}
 
-# Offsets inside a bucket are packed into a DECIMAL(38,0) order key next to a
-# 20-digit trade id, which leaves 18 digits for the offset.
+# Longest accepted interval (about 31,700 years), far inside the range of a long.
 MAX_INTERVAL_MICROS = 10**18 - 1
 
 

@@ -1,10 +1,11 @@
-"""Fixed-width order keys for first/last and seeded picks inside a group.
-
-``min_by``/``max_by`` keyed on a struct forces a sort-based aggregate.  Packing
-the ordering into one DECIMAL(38,0) keeps the aggregate hash-based, with a
-partial aggregate before the shuffle, while staying exact: the offset of the row
-inside its bucket takes the high digits and the trade id (shifted to be
-non-negative) the low 20 digits.
+"""Order keys for first/last and seeded picks inside a group.
+
+Keys are structs compared field by field, which keeps ties exact: first by the
+row's time offset inside its bucket, then by trade id.  ``min_by``/``max_by`` on a
+struct key plan a sort-based aggregate with a partial step before the shuffle;
+measured on 20 million trades with a pair holding a third of them, that was
+faster than packing the same order into one DECIMAL(38,0) for a hash aggregate,
+whose per-row decimal arithmetic cost more than the sort.
 """
 
 from __future__ import annotations
@@ -12,9 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ID_SHIFT = "9223372036854775808"  # 2^63, so that every long id becomes non-negative
-_ID_DIGITS = "100000000000000000000"  # 10^20, room for the shifted id
-
 # Seeded pick: a row's rank is a hash of its id computed with exact integer
 # arithmetic modulo the Mersenne prime 2^31 - 1, so no product overflows a long.
 _PRIME = 2147483647
@@ -22,17 +20,9 @@ _MIX_A = 1103515245
 _MIX_B = 48271
 
 
-def _dec(c: Column) -> Column:
-    return c.cast("decimal(38,0)")
-
-
-def shifted_id(trade_id: Column) -> Column:
-    return _dec(trade_id) + F.expr(f"CAST({_ID_SHIFT} AS DECIMAL(38,0))")
-
-
 def time_id_key(offset_micros: Column, trade_id: Column) -> Column:
-    """Order rows by (offset inside the bucket, trade id) as one exact decimal."""
-    return _dec(offset_micros) * F.expr(f"CAST({_ID_DIGITS} AS DECIMAL(38,0))") + shifted_id(trade_id)
+    """Order rows by (offset inside the bucket, trade id)."""
+    return F.struct(offset_micros.alias("t"), trade_id.alias("id"))
 
 
 def seeded_rank(trade_id: Column, offset_micros: Column, seed: int) -> Column:
@@ -43,12 +33,11 @@ def seeded_rank(trade_id: Column, offset_micros: Column, seed: int) -> Column:
 
 
 def pick_key(trade_id: Column, offset_micros: Column, seed: int) -> Column:
-    """Seeded rank, ties broken by trade id, as one exact decimal.
+    """Seeded rank, ties broken by trade id.
 
     Rows left tied share trade id and time; in a tick table those are copies.
     """
-    rank = seeded_rank(trade_id, offset_micros, seed)
-    return _dec(rank) * F.expr(f"CAST({_ID_DIGITS} AS DECIMAL(38,0))") + shifted_id(trade_id)
+    return F.struct(seeded_rank(trade_id, offset_micros, seed).alias("r"), trade_id.alias("id"))
 
 
 def seeded_rank_sql(trade_id_sql: str, offset_sql: str, seed: int) -> str:

@@ -1,9 +1,9 @@
 """OHLC candles over tumbling, left-closed, epoch-aligned time buckets.
 
-One hash aggregate on ``(by..., bucket)``: every measure (max, min, count, sum,
-and first/last/seeded pick through exact decimal order keys) has a partial form,
-so only one small partial row per group and map task crosses the shuffle.  A hot
-pair is split over its buckets and pre-aggregated before the exchange.
+One aggregate on ``(by..., bucket)``: every measure (max, min, count, sum, and
+first/last/seeded pick through struct order keys) has a partial form, so only
+one small partial row per group and map task crosses the shuffle.  A hot pair is
+split over its buckets and pre-aggregated before the exchange.
 """
 
 from __future__ import annotations

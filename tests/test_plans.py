@@ -1,4 +1,4 @@
-"""Plan shape: hash aggregates with partial steps, no Python in text and trade aggregates, no shuffle for neighbours."""
+"""Plan shape: partial aggregates before one shuffle, no Python in text and trade aggregates, no shuffle for neighbours."""
 
 from tessera.operators.candles import candles
 from tessera.operators.sides import side_vwap
@@ -13,7 +13,7 @@ def plan(df):
 def test_candle_plan(spark, data_dir):
     ticks = spark.read.parquet(f"{data_dir}/sf0.01/trade_ticks.parquet")
     p = plan(candles(ticks, "1h"))
-    assert "HashAggregate" in p and "SortAggregate" not in p
+    assert "partial_min_by" in p and "partial_max_by" in p and "partial_sum" in p
     assert p.count("Exchange") == 1
     assert "PythonEval" not in p and "ArrowEval" not in p
     assert "ReadSchema: struct<pair:string,trade_id:bigint,price:double,quantity:double,timestamp:bigint>" in p
