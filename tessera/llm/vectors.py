@@ -114,8 +114,8 @@ def compare(blocks: DataFrame, queries: DataFrame, on: str, k: int, product: boo
     """The ``k`` best rows for each query among the blocks that share its cell: ``query_id, rank, vec_id, score``.
 
     ``queries`` holds placed rows whose cell is the value of the blocks' column ``on``.  Best is the
-    largest inner product, or else the smallest Euclidean distance; ties go to the smaller id.  A
-    query's position is the worst score that can still count.  Rows with a query's own id are left out.
+    largest inner product, or else the smallest Euclidean distance; ties go to the smaller id.  For
+    products, a query's position is the smallest score that can still count.  Rows with a query's own id are left out.
     """
     batches = packed(queries, QUERY_ROWS).select(
         F.col("cell").alias(on), F.col("positions").alias("q_limits"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors")
@@ -138,7 +138,8 @@ def compare(blocks: DataFrame, queries: DataFrame, on: str, k: int, product: boo
                     near = np.flatnonzero((worth[i] >= kth[i] - (slack if product else slack[i])) & (worth[i] > -np.inf))
                     score = worth[i, near] if product else np.sqrt(((x[near] - q[i]) ** 2).sum(axis=1))
                     order = np.lexsort((ids[near], -score if product else score))[:k]
-                    order = order[score[order] >= limit if product else score[order] <= limit]
+                    # the limit came from another matrix product, which may round differently
+                    order = order[score[order] >= limit - 1e-9 * abs(limit)] if product and limit > -np.inf else order
                     out += zip([q_ids[i]] * len(order), ids[near[order]], score[order], strict=True)
             columns = list(zip(*out, strict=True)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays(
