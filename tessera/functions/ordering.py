@@ -2,10 +2,7 @@
 
 Keys are structs compared field by field, which keeps ties exact: first by the
 row's time offset inside its bucket, then by trade id.  ``min_by``/``max_by`` on a
-struct key plan a sort-based aggregate with a partial step before the shuffle;
-measured on 20 million trades with a pair holding a third of them, that was
-faster than packing the same order into one DECIMAL(38,0) for a hash aggregate,
-whose per-row decimal arithmetic cost more than the sort.
+struct key plan an aggregate with a partial step before the shuffle.
 """
 
 from __future__ import annotations
@@ -18,6 +15,8 @@ from pyspark.sql import functions as F
 _PRIME = 2147483647
 _MIX_A = 1103515245
 _MIX_B = 48271
+# One round favours the middle of several consecutive ids at one time; two pick evenly.
+_ROUNDS = 2
 
 
 def time_id_key(offset_micros: Column, trade_id: Column) -> Column:
@@ -28,8 +27,10 @@ def time_id_key(offset_micros: Column, trade_id: Column) -> Column:
 def seeded_rank(trade_id: Column, offset_micros: Column, seed: int) -> Column:
     """A pseudo-random rank in [0, 2^31 - 1) of a row, from its trade id and time offset, fixed for a seed."""
     p = F.lit(_PRIME)
-    k1 = F.pmod(F.pmod(trade_id, p) * F.lit(_MIX_A) + F.pmod(offset_micros, p) + F.lit(seed % _PRIME), p)
-    return F.pmod(F.pmod(k1 * k1, p) * F.lit(_MIX_B) + k1, p)
+    k = F.pmod(F.pmod(trade_id, p) * F.lit(_MIX_A) + F.pmod(offset_micros, p) + F.lit(seed % _PRIME), p)
+    for _ in range(_ROUNDS):
+        k = F.pmod(F.pmod(k * k, p) * F.lit(_MIX_B) + k, p)
+    return k
 
 
 def pick_key(trade_id: Column, offset_micros: Column, seed: int) -> Column:
@@ -43,5 +44,7 @@ def pick_key(trade_id: Column, offset_micros: Column, seed: int) -> Column:
 def seeded_rank_sql(trade_id_sql: str, offset_sql: str, seed: int) -> str:
     """The same rank as a portable SQL expression (used by reference SQL in tests)."""
     p = _PRIME
-    k1 = f"((({trade_id_sql} % {p} + {p}) % {p}) * {_MIX_A} + (({offset_sql}) % {p}) + {seed % p}) % {p}"
-    return f"((({k1}) * ({k1}) % {p}) * {_MIX_B} + ({k1})) % {p}"
+    k = f"(((({trade_id_sql} % {p} + {p}) % {p}) * {_MIX_A} + (({offset_sql}) % {p}) + {seed % p}) % {p})"
+    for _ in range(_ROUNDS):
+        k = f"((({k} * {k} % {p}) * {_MIX_B} + {k}) % {p})"
+    return k

@@ -15,9 +15,13 @@ def micros_to_ntz(col: Column | str) -> Column:
 
 
 def ntz_to_micros(col: Column | str) -> Column:
-    """Microseconds from the epoch to a zone-less timestamp (inverse of micros_to_ntz)."""
+    """Microseconds from the epoch to a zone-less timestamp (inverse of micros_to_ntz).
+
+    Built from the day and the time of day, since a difference of timestamps depends on the session's time zone.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), c)
+    seconds = F.unix_date(c.cast("date")).cast("long") * 86_400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
 
 
 def bucket_start(micros: Column | str, interval_micros: int) -> Column:

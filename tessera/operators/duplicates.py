@@ -5,34 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.components import connected_components
 from tessera.session import materialize
 
-# Above this many candidate keys the hash pre-filter is joined by shuffle instead of broadcast.
-BROADCAST_KEY_LIMIT = 2_000_000
-
 
 def duplicate_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Non-empty raw lines occurring two or more times: first location, copies, length.
 
-    A first pass groups only a 64-bit hash and the length of each line (a few bytes
-    per line cross the shuffle) to find keys that repeat.  Only lines with such a
-    key are then grouped by their exact text, so the comparison stays exact while
-    unique lines are never shuffled.  The candidate key list is broadcast only
-    after counting it; beyond the limit the lines are grouped directly.
+    Lines are equal if their SHA-256 and length are, so no text crosses the shuffle and
+    copies are already counted together in the task that reads them.
     """
     v = F.col(value_col)
-    keyed = lines.where(v != F.lit("")).select(
-        "shard", "line_no", v.alias("_v"), F.xxhash64(v).alias("_h"), F.length(v).alias("_n")
-    )
-    repeated = keyed.groupBy("_h", "_n").count().where(F.col("count") > 1).select("_h", "_n")
-    n_keys = repeated.count()
-    if n_keys <= BROADCAST_KEY_LIMIT:
-        keyed = keyed.join(F.broadcast(repeated), ["_h", "_n"], "left_semi")
-    grouped = keyed.groupBy("_v").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct("shard", "line_no")).alias("_first"),
-        F.first("_n").alias("_n"),
-    )
+    keyed = lines.where(v != F.lit("")).select("shard", "line_no", F.unhex(F.sha2(v, 256)).alias("_h"), F.length(v).alias("_n"))
+    grouped = keyed.groupBy("_h", "_n").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("shard", "line_no")).alias("_first"))
     return grouped.where(F.col("copies") > 1).select(
         F.col("_first.shard").alias("first_shard"),
         F.col("_first.line_no").alias("first_line_no"),
@@ -41,15 +26,12 @@ def duplicate_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     )
 
 
-def duplicate_article_groups(docs: DataFrame, max_rounds: int = 100) -> DataFrame:
+def duplicate_article_groups(docs: DataFrame) -> DataFrame:
     """Connected components of lines linked by an equal non-empty url or equal non-empty text.
 
-    Lines and their link keys form a bipartite graph; each round every key takes
-    the smallest label of its lines and every line the smallest label of its keys,
-    until no label changes.  Texts enter the graph as SHA-256 digests, so long
-    articles never cross a shuffle.  Every round's labels are written to the shared
-    folder, which bounds lineage and survives lost executors.  A key shared by a
-    large share of lines is a skewed join key, which AQE splits.
+    Every line is linked to the first line with its url and to the first with its text, so
+    a key shared by many lines gives no more links than it has lines.  Texts enter as SHA-256
+    digests, so long articles never cross a shuffle.
     """
     keyed = docs.select(
         "shard",
@@ -59,24 +41,13 @@ def duplicate_article_groups(docs: DataFrame, max_rounds: int = 100) -> DataFram
     ).withColumn("_id", F.monotonically_increasing_id())
     keyed = materialize(keyed, "article-keys")
     edges = keyed.select("_id", F.explode(F.array_compact(F.array("_ku", "_kt"))).alias("_key"))
-    # Only keys held by two or more lines link anything.
-    linking = edges.groupBy("_key").count().where(F.col("count") > 1).select("_key")
-    edges = materialize(edges.join(linking, "_key", "left_semi"), "article-edges")
-    labels = materialize(edges.select("_id").distinct().withColumn("_label", F.col("_id")), "article-labels")
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "_id").groupBy("_key").agg(F.min("_label").alias("_kl"))
-        new = materialize(edges.join(key_label, "_key").groupBy("_id").agg(F.min("_kl").alias("_label")), "article-labels")
-        changed = new.join(labels.withColumnRenamed("_label", "_old"), "_id").where(F.col("_label") != F.col("_old")).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    members = keyed.select("shard", "line_no", "_id").join(labels, "_id")
-    groups = members.groupBy("_label").agg(
+    firsts = edges.groupBy("_key").agg(F.min("_id").alias("_first"), F.count("_id").alias("_lines")).where(F.col("_lines") > 1)
+    components = connected_components(edges.join(firsts, "_key").select(F.col("_id").alias("a"), F.col("_first").alias("b")))
+    members = keyed.select("shard", "line_no", "_id").join(components, F.col("_id") == F.col("node"))
+    groups = members.groupBy("component").agg(
         F.count(F.lit(1)).alias("group_size"), F.min(F.struct("shard", "line_no")).alias("_first")
     )
-    return members.join(groups, "_label").where(F.col("group_size") >= 2).select(
+    return members.join(groups, "component").where(F.col("group_size") >= 2).select(
         "shard",
         "line_no",
         F.col("_first.shard").alias("group_shard"),

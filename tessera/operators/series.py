@@ -28,37 +28,20 @@ def gap_filled_candles(trades: DataFrame, interval: str = "1h", seed: int = 42)
     """
     micros = parse_interval(interval)
     c = candles(trades, interval, ("pair",), seed)
-    grid = (
-        c.groupBy("pair")
-        .agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"))
-        .select(
-            "pair",
-            F.explode(
-                F.sequence(
-                    ntz_to_micros(F.col("_first")),
-                    ntz_to_micros(F.col("_last")),
-                    F.lit(micros),
-                )
-            ).alias("_b"),
-        )
-        .select("pair", micros_to_ntz(F.col("_b")).alias("timestamp"))
-    )
-    joined = grid.join(c, ["pair", "timestamp"], "left").withColumn("filled", F.col("num_trades").isNull())
-    w = Window.partitionBy("pair").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = F.last(F.when(~F.col("filled"), F.struct(F.col("close").alias("c"))), ignorenulls=True).over(w)
-    j = joined.withColumn("_prev", carried)
-    fill = F.col("_prev.c")
-    return j.select(
+    start = ntz_to_micros(F.col("timestamp"))
+    following = F.lead(start).over(Window.partitionBy("pair").orderBy("timestamp"))
+    spans = c.withColumns({"_own": start, "_last": F.coalesce(following - F.lit(micros), start)})
+    buckets = spans.withColumn("_b", F.explode(F.sequence("_own", "_last", F.lit(micros))))
+    filled = F.col("_b") > F.col("_own")
+    close = F.col("close")
+    return buckets.select(
         "pair",
-        "timestamp",
-        F.when(F.col("filled"), fill).otherwise(F.col("high")).alias("high"),
-        F.when(F.col("filled"), fill).otherwise(F.col("low")).alias("low"),
-        F.when(F.col("filled"), fill).otherwise(F.col("open")).alias("open"),
-        F.when(F.col("filled"), fill).otherwise(F.col("close")).alias("close"),
-        F.when(F.col("filled"), F.lit(None).cast("double")).otherwise(F.col("random")).alias("random"),
-        F.coalesce(F.col("num_trades"), F.lit(0).cast("long")).alias("num_trades"),
-        F.coalesce(F.col("volume"), F.lit(0.0)).alias("volume"),
-        "filled",
+        micros_to_ntz(F.col("_b")).alias("timestamp"),
+        *(F.when(filled, close).otherwise(F.col(name)).alias(name) for name in ("high", "low", "open", "close")),
+        F.when(~filled, F.col("random")).alias("random"),
+        F.when(filled, F.lit(0)).otherwise(F.col("num_trades")).cast("long").alias("num_trades"),
+        F.when(filled, F.lit(0.0)).otherwise(F.col("volume")).alias("volume"),
+        filled.alias("filled"),
     )
 
 

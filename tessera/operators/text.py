@@ -103,11 +103,14 @@ def top_latin_word(toks: DataFrame) -> DataFrame:
 def word_frequencies(docs: DataFrame, id_cols: Sequence[str] = DOC_ID) -> DataFrame:
     """Occurrences and document frequency of every lower-cased token.
 
-    Two grouped counts: per (word, document) first, which a partial aggregate
-    already finishes inside the task holding the document, then per word.
+    Each document gives all its words, and its distinct words once more, marked as such.
+    One count per word over both then needs no shuffle of (word, document) pairs.
     """
-    per_doc = words(docs, id_cols).groupBy(fold_case("word").alias("word_lower"), *id_cols).agg(F.count(F.lit(1)).alias("_n"))
-    return per_doc.groupBy("word_lower").agg(F.sum("_n").cast("long").alias("count"), F.count(F.lit(1)).alias("docs"))
+    folded = docs.select(F.transform(token_words(F.col("text")), fold_case).alias("_w"))
+    uses = F.transform("_w", lambda w: F.struct(w.alias("word_lower"), F.lit(1).alias("use"), F.lit(0).alias("doc")))
+    holds = F.transform(F.array_distinct("_w"), lambda w: F.struct(w.alias("word_lower"), F.lit(0).alias("use"), F.lit(1).alias("doc")))
+    marked = folded.select(F.explode_outer(F.concat(uses, holds)).alias("_t")).where(F.col("_t").isNotNull())
+    return marked.groupBy("_t.word_lower").agg(F.sum("_t.use").alias("count"), F.sum("_t.doc").alias("docs"))
 
 
 def document_word_stats(docs: DataFrame, id_cols: Sequence[str] = DOC_ID) -> DataFrame:

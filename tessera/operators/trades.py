@@ -80,3 +80,16 @@ def distinct_trades_approx(trades: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("trade_id", rsd).alias("distinct_trades_approx"),
     )
+
+
+def price_outliers(trades: DataFrame, factor: float) -> DataFrame:
+    """Trades whose price is more than ``factor`` times off the exact lower median of their pair and UTC day.
+
+    Each task first counts its equal prices, so the median of a busy pair needs no sort of all its trades.
+    """
+    priced = trades.where(F.col("timestamp").isNotNull() & F.col("price").isNotNull()).select(
+        "pair", "trade_id", "timestamp", "price", micros_to_ntz("timestamp").cast("date").alias("day")
+    )
+    medians = priced.groupBy("pair", "day").agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY price)").alias("median_price"))
+    far = (F.col("price") > factor * F.col("median_price")) | (factor * F.col("price") < F.col("median_price"))
+    return priced.join(medians, ["pair", "day"]).where(far).select("pair", "trade_id", "timestamp", "price", "day", "median_price")

@@ -9,30 +9,23 @@ from pyspark.sql import functions as F
 
 from tessera.operators import integers as ops
 from tessera.plans.tables import read_table
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, materialize
 from tessera.sources import int_blocks as ib
-from tessera.sources.layout import spread
 from tessera.sources.uint32_files import file_ranges, range_partials, read_uint32, write_uint32
 
 
 log = logging.getLogger("tessera.integers")
 
-# At most this many refused files are named in the log of a scan.
-REPORTED_REFUSALS = 100
-
 
 def _blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "int_blocks")
 
 
 def _checked(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Blocks of valid files (spread over the cores for decoding), and the per-file status.
-
-    The status needs only block lengths and is kept (one small row per file).
-    """
+    """Blocks of valid files, and the status of every file, which needs only block lengths."""
     blocks = _blocks(spark, tables_dir)
-    status = ib.file_status(blocks).persist()
-    return spread(ib.valid_blocks(blocks, status)), status
+    status = ib.file_status(blocks)
+    return ib.valid_blocks(blocks, status), status
 
 
 def _values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,12 +34,18 @@ def _values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def uint32_file_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Values of every valid file; each refused file is reported by name with its status."""
-    vblocks, status = _checked(spark, tables_dir)
-    refused = status.where(F.col("status") != "ok")
-    for row in refused.orderBy("path").limit(REPORTED_REFUSALS).collect():
-        log.warning("refused %s: %s (%s bytes)", row.path, row.status, row.file_length)
-    return ib.block_values(vblocks)
+    """Values of every valid file.  Refused files are all named in a table, see refused_files."""
+    refused = refused_files(spark, tables_dir)
+    count = refused.count()
+    if count:
+        log.error("refused %d files, named in %s", count, refused.inputFiles()[0].rpartition("/")[0])
+    return _values(spark, tables_dir)
+
+
+def refused_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A written table with an error for each file that cannot be read: its path, status and length."""
+    status = ib.file_status(_blocks(spark, tables_dir))
+    return materialize(status.where(F.col("status") != "ok").select("path", "status", "file_length"), "refused-files")
 
 
 def uint32_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

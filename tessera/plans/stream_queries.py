@@ -1,6 +1,6 @@
 """Streaming reports over a folder of tables, each ``(spark, tables_dir)``.
 
-Each report reads its table's file as a stream, runs every available micro-batch
+Each report reads its table's files as a stream, runs every available micro-batch
 with a fresh checkpoint below the shared folder, and returns the final state.
 """
 
@@ -13,6 +13,7 @@ from tessera.streaming import archives as sa
 from tessera.streaming import integers as si
 from tessera.streaming import text as st
 from tessera.streaming import trades as s
+from tessera.streaming.common import table_stream
 
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -22,35 +23,35 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def candles_1m_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "candles-1m-stream")
-    s.stream_candles(s.tick_stream(spark, tables_dir, "trade_ticks.parquet"), "1m", out, ckpt)
+    s.stream_candles(table_stream(s.tick_stream, spark, tables_dir, "trade_ticks"), "1m", out, ckpt)
     return s.read_stream_candles(spark, out)
 
 
 def side_vwap_1m_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "sides-1m-stream")
-    s.stream_side_vwap(s.tick_stream(spark, tables_dir, "trade_ticks.parquet"), "1m", out, ckpt)
+    s.stream_side_vwap(table_stream(s.tick_stream, spark, tables_dir, "trade_ticks"), "1m", out, ckpt)
     return s.read_stream_side_vwap(spark, out)
 
 
 def latin_word_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "latin-stream")
-    st.stream_latin_counts(st.line_stream(spark, tables_dir, "wiki_lines.parquet"), out, ckpt)
+    st.stream_latin_counts(table_stream(st.line_stream, spark, tables_dir, "wiki_lines"), out, ckpt)
     return st.read_stream_latin_counts(spark, out)
 
 
 def capitalized_words_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "caps-stream")
-    st.stream_capitalization(st.line_stream(spark, tables_dir, "wiki_lines.parquet"), out, ckpt)
+    st.stream_capitalization(table_stream(st.line_stream, spark, tables_dir, "wiki_lines"), out, ckpt)
     return st.read_stream_capitalized(spark, out)
 
 
 def uint32_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "uint32-stream")
-    si.stream_block_partials(si.block_stream(spark, tables_dir, "int_blocks.parquet"), out, ckpt)
+    si.stream_block_partials(table_stream(si.block_stream, spark, tables_dir, "int_blocks"), out, ckpt)
     return si.read_stream_stats(spark, out)
 
 
 def trade_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "ingest-stream")
-    sa.stream_ingest(sa.archive_stream(spark, tables_dir, "trade_archives.parquet"), out, ckpt)
+    sa.stream_ingest(table_stream(sa.archive_stream, spark, tables_dir, "trade_archives"), out, ckpt)
     return sa.read_stream_ingest(spark, out)

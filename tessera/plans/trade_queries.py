@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators.series import candle_returns, gap_filled_candles, side_imbalance, within_span
 from tessera.operators.trades import (
+    price_outliers,
     SPAN_END_MICROS,
     SPAN_START_MICROS,
     distinct_trades_approx,
@@ -81,12 +82,12 @@ def candles_3d(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # The pair of the single-series candle report.
-SINGLE_PAIR = "BOSEUSDZ"
+SINGLE_PAIR = "REJOXUSDZ"
 
 
 def single_pair_candles_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "candles-pair-1m")
-    target = candle_job(spark, table_path(tables_dir, "trade_ticks"), "1m", out, pair=SINGLE_PAIR, seed=SEED)
+    target = candle_job(spark, [table_path(tables_dir, "trade_ticks")], "1m", out, pair=SINGLE_PAIR, seed=SEED)
     return spark.read.parquet(target).orderBy("timestamp")
 
 
@@ -156,3 +157,8 @@ def trade_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trade_files_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_trade_files(spark, table_path(tables_dir, "trade_ticks"))
+
+
+def trade_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades priced over ten times, or under a tenth of, the pair's median of the day: such a print spoils a candle."""
+    return price_outliers(read_table(spark, tables_dir, "trade_ticks"), factor=10)

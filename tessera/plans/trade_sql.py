@@ -169,3 +169,13 @@ def side_imbalance_sql() -> str:
 
 def pair_daily_summary_sql(seed: int) -> str:
     return PAIR_DAILY_SUMMARY_SQL.format(candles=candles_sql("1d", seed), sides=side_vwap_sql("1d"))
+
+
+TRADE_PRICE_OUTLIERS_SQL = """
+WITH priced AS (
+  SELECT pair, trade_id, timestamp, price, CAST(make_timestamp(timestamp) AS DATE) AS day
+  FROM trade_ticks WHERE timestamp IS NOT NULL AND price IS NOT NULL
+), medians AS (SELECT pair, day, quantile_disc(price, 0.5) AS median_price FROM priced GROUP BY ALL)
+SELECT pair, trade_id, timestamp, price, day, median_price
+FROM priced JOIN medians USING (pair, day) WHERE price > 10 * median_price OR price * 10 < median_price
+"""

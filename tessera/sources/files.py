@@ -8,11 +8,11 @@ from pyspark.sql import SparkSession
 
 
 def split_paths(paths: str | Iterable[str]) -> list[str]:
-    """Accept a list of paths or whitespace-separated text."""
+    """Accept a list of paths, which may hold spaces, or whitespace-separated text."""
     if isinstance(paths, str):
         items = paths.split()
     else:
-        items = [p for part in paths for p in str(part).split()]
+        items = [str(p) for p in paths]
     if not items:
         raise ValueError("no input paths given")
     return items
@@ -50,6 +50,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and fs.getFileStatus(hpath).isDirectory()
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Atomic rename on file systems that support it (HDFS, local)."""
     fs, s = _fs_and_path(spark, src)

@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.executor import ship_by_value
 
-# Above this many valid files the valid-path list is joined by shuffle instead of broadcast.
-BROADCAST_PATH_LIMIT = 1_000_000
-
 STATUS_SCHEMA = "path string, file_length bigint, n_blocks bigint, status string, n_values bigint"
 
 
@@ -91,15 +88,9 @@ def file_status_from_meta(meta: DataFrame) -> DataFrame:
 
 
 def valid_blocks(blocks: DataFrame, status: DataFrame | None = None) -> DataFrame:
-    """Blocks of files whose status is 'ok'.
-
-    The valid-path list is counted first and broadcast only under a fixed limit;
-    larger lists are joined by shuffle.
-    """
+    """Blocks of files whose status is 'ok'."""
     status = file_status(blocks) if status is None else status
     ok = status.where(F.col("status") == F.lit("ok")).select("path")
-    if ok.count() <= BROADCAST_PATH_LIMIT:
-        ok = F.broadcast(ok)
     return blocks.join(ok, "path", "left_semi")
 
 

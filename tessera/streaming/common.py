@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.sources.files import exists
+from tessera.sources.files import exists, is_folder
+
+# New files that one micro-batch takes at most, so that a first run over a large table does not read it in one.
+FILES_PER_BATCH = 1000
 
 
 def file_stream(
@@ -27,6 +30,14 @@ def file_stream(
     return r.parquet(folder)
 
 
+def table_stream(open_stream: Callable[..., DataFrame], spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of ``tables_dir`` as a stream, whether it is one Parquet file or a folder of them."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, path):
+        return open_stream(spark, path, None, FILES_PER_BATCH)
+    return open_stream(spark, tables_dir, f"{name}.parquet", FILES_PER_BATCH)
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows to ``folder/batch_id=N``, replacing a previous attempt of the same batch."""
     w = df.write.mode("overwrite")

@@ -174,3 +174,28 @@ def test_pair_history_writes_only_when_a_day_loads(spark, archives, tmp_path):
     assert jobs.pair_history(archives, "bbb", "2025-01-01", "2025-01-03", str(tmp_path / "bbb")) is None
     assert not os.path.exists(tmp_path / "bbb")
     assert [p for p in os.listdir(tmp_path) if "staging" in p] == []
+
+
+def test_field_and_member_rules(spark):
+    # Made-up archives: an empty member and a signed integer are fine, a byte-order mark is not.
+    t, line = dt.datetime(2025, 1, 3), csv_lines(1, 1)
+    texts = {"AAA": "", "BBB": "+" + line, "CCC": "\ufeff" + line}
+    files = [(f"l/{p}/{p}-trades-2025-01-01.zip", t, zipped(f"{p}-trades-2025-01-01.csv", text)) for p, text in texts.items()]
+    rows = [(path, when, len(data), data) for path, when, data in files]
+    decoded = decode_archives(spark.createDataFrame(rows, ARCHIVE_SCHEMA))
+    assert {r.pair: (r.valid, r.rows) for r in file_reports(decoded).collect()} == {"AAA": (True, 0), "BBB": (True, 1), "CCC": (False, 0)}
+    assert [r.trade_id for r in trade_rows(decoded).collect()] == [1]
+
+
+def test_upsert_takes_the_later_file_when_clocks_change(spark):
+    member, zone = "AAA-trades-2025-03-01.csv", spark.conf.get("spark.sql.session.timeZone")
+    early, late = dt.datetime(2025, 3, 9, 2, 30), dt.datetime(2025, 3, 9, 3, 10)
+    files = [(f"l/{b}/AAA/AAA-trades-2025-03-01.zip", when, zipped(member, csv_lines(1, 1).replace("100.5", price)))
+             for b, when, price in (("b1", early, "1.5"), ("b0", late, "2.5"))]
+    rows = [(path, when, len(data), data) for path, when, data in files]
+    target = spark.createDataFrame([], "pair string, trade_id long, price double, quantity double, quote_qty double, timestamp long, is_buyer_maker boolean, is_best_match boolean")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert [r.price for r in jobs.upsert_trades(target, spark.createDataFrame(rows, ARCHIVE_SCHEMA)).collect()] == [2.5]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

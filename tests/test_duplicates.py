@@ -51,3 +51,11 @@ def test_matches_brute_force_on_dump(spark, data_dir):
     docs = scan_corpus(spark.read.parquet(f"{data_dir}/odd/wiki_lines.parquet"))
     got = {tuple(r) for r in duplicate_article_groups(docs).collect()}
     assert got == brute_force([tuple(r) for r in docs.collect()])
+
+
+def test_a_long_chain_is_one_cluster(spark):
+    # Made-up lines: each shares its url with the one before and its text with the one after.
+    lines = [("s", i, f"u{(i + 1) // 2}\tT\tt{i // 2}") for i in range(300)]
+    docs = scan_corpus(spark.createDataFrame(lines, "shard string, line_no long, value string"))
+    groups = duplicate_article_groups(docs).select("group_line_no", "group_size").distinct().collect()
+    assert [tuple(g) for g in groups] == [(0, 300)]

@@ -160,3 +160,27 @@ def test_file_stats_refuse_bad_files(spark, scratch):
         uint32_file_stats(spark, f"{scratch}/mixed")
     with pytest.raises(FileNotFoundError):
         uint32_file_stats(spark, f"{scratch}/nothing-here")
+
+
+def test_reports_see_files_that_land_later(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tessera.plans import integer_queries as iq
+
+    def land(part, files):
+        # Made-up files of one block each.
+        rows = [(p, 0, 0, len(d), d) for p, d in files]
+        columns = dict(zip(("path", "block_no", "offset", "file_length", "data"), map(list, zip(*rows))))
+        (tmp_path / "int_blocks.parquet").mkdir(exist_ok=True)
+        pq.write_table(pa.table(columns), tmp_path / "int_blocks.parquet" / part)
+
+    tables = str(tmp_path)
+    land("a.parquet", [("one.bin", (6).to_bytes(4, "big"))])
+    assert iq.uint32_stats(spark, tables).first().total_sum == 6
+    land("b.parquet", [("two.bin", (60).to_bytes(4, "big")), *((f"odd-{i}.bin", b"xyz") for i in range(150))])
+    assert iq.uint32_stats(spark, tables).first().total_sum == 66
+    assert iq.uint32_exact_median(spark, tables).first().median == 6
+    assert iq.uint32_stats_per_file(spark, tables).count() == 2
+    assert sorted(r.value for r in iq.uint32_file_scan(spark, tables).collect()) == [6, 60]
+    assert iq.refused_files(spark, tables).count() == 150

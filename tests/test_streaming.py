@@ -98,3 +98,20 @@ def test_archive_stream_restart(spark, data_dir, tmp_path):
     shutil.copytree(tmp_path / "all" / "part=1-of-2", f"{src}/b")
     sa.stream_ingest(sa.archive_stream(spark, src + "/*"), out, ckpt)
     assert same(sa.read_stream_ingest(spark, out), trade_rows(decode_archives(arch)))
+
+
+def test_streams_read_tables_that_are_folders(spark, data_dir, tmp_path):
+    from tessera.plans import integer_queries, stream_queries, text_queries, trade_queries
+    from tessera.plans.tables import read_table
+
+    for name in ("trade_ticks", "wiki_lines", "int_blocks"):
+        read_table(spark, f"{data_dir}/sf0.001", name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for stream, batch in (
+        (stream_queries.candles_1m_stream, trade_queries.candles_1m),
+        (stream_queries.latin_word_counts_stream, text_queries.latin_word_counts),
+        (stream_queries.uint32_stats_stream, integer_queries.uint32_stats),
+    ):
+        got, expected = stream(spark, str(tmp_path)), batch(spark, str(tmp_path))
+        assert expected.count() > 0 and got.count() == expected.count()
+        keys = [c for c, t in expected.dtypes if t != "double"]
+        assert got.select(keys).exceptAll(expected.select(keys)).count() == 0

@@ -158,3 +158,19 @@ def test_trade_files_refuse_missing_and_empty(spark, scratch, data_dir):
     with pytest.raises(ValueError, match="empty"):
         read_trade_files(spark, [good, empty])
     assert read_trade_files(spark, f"{good}  {good}").count() == 2 * spark.read.parquet(good).count()
+
+
+def test_seeded_pick_is_even_among_trades_at_one_time(spark):
+    from tessera.functions.ordering import pick_key
+
+    trades = spark.range(200_000).withColumn("bucket", F.floor(F.col("id") / 5))
+    picked = trades.groupBy("bucket").agg(F.min_by(F.col("id") % 5, pick_key(F.col("id"), F.lit(7), 42)).alias("place"))
+    counts = {r.place: r["count"] for r in picked.groupBy("place").count().collect()}
+    assert all(abs(counts[i] - 8000) < 400 for i in range(5))  # five standard deviations
+
+
+def test_price_outliers_match_reference_sql(spark, data_dir):
+    from tessera.plans import trade_queries, trade_sql
+
+    tables = f"{data_dir}/sf0.01"
+    assert_same_rows(trade_queries.trade_price_outliers(spark, tables), duck(tables, trade_sql.TRADE_PRICE_OUTLIERS_SQL))
