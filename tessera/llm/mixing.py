@@ -27,7 +27,7 @@ def _share(part: Column, whole: Column) -> Column:
 def marker_words(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> dict[str, list[str]]:
     """For each domain up to ``MARKERS`` words whose presence speaks most for it, from at most ``SAMPLE`` labelled documents."""
     chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    sample = docs.join(chosen, "doc_id").select("domain", F.array_distinct(_words(F.col("text"))).alias("words"))
+    sample = docs.join(F.broadcast(chosen), "doc_id").select("domain", F.array_distinct(_words(F.col("text"))).alias("words"))
     sizes = {r.domain: r["count"] for r in sample.groupBy("domain").count().collect()}
     total = sum(sizes.values())
     uses = sample.select("domain", F.explode("words").alias("word")).groupBy("word").pivot("domain", domains).count().na.fill(0)
