@@ -31,6 +31,7 @@ def marker_words(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> di
     sizes = {r.domain: r["count"] for r in sample.groupBy("domain").count().collect()}
     total = sum(sizes.values())
     uses = sample.select("domain", F.explode("words").alias("word")).groupBy("word").pivot("domain", domains).count().na.fill(0)
+    uses = materialize(uses, "marker-counts")  # read once for each domain
     everywhere = reduce(lambda a, b: a + b, (F.col(f"`{d}`") for d in domains))
     found = {}
     for d in domains:
