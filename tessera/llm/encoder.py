@@ -26,13 +26,14 @@ def merge_ranks(vocabulary: str) -> dict[bytes, int]:
 
 
 class Encoder:
-    """Texts to token ids.  The strings of special tokens are ordinary text."""
+    """Texts to token ids.  Where a text holds the string of a special token, that token stands for it."""
 
     def __init__(self, vocabulary: str):
         import tiktoken
 
-        self.model = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=merge_ranks(vocabulary), special_tokens={})
+        special = {t["content"]: t["id"] for t in json.loads(vocabulary).get("added_tokens", [])}
+        self.model = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=merge_ranks(vocabulary), special_tokens=special)
 
     def ids(self, text: str):
         """A numpy array of unsigned 32-bit token ids."""
-        return self.model.encode_to_numpy(text, disallowed_special=())
+        return self.model.encode_to_numpy(text, allowed_special="all")

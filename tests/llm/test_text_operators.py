@@ -167,3 +167,12 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean([(rows[i].toxicity >= 0.5) == bool(i % 2) for i in range(500, 600)]) > 0.9
     assert all(0 <= r.toxicity <= 1 for r in score_toxicity(table(spark, ODD), model).collect())
     train_toxicity(docs.limit(0), labels)
+
+
+def test_special_tokens_in_texts():
+    from tokenizers import Tokenizer
+
+    vocabulary = read_vocabulary()
+    # Made-up texts that spell out a special token.
+    for text in ("a <|endoftext|> b", "<|endoftext|><|endoftext|>", "<|endoftext", " \n x"):
+        assert Encoder(vocabulary).ids(text).tolist() == Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False).ids
