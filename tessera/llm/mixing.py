@@ -12,12 +12,16 @@ from tessera.session import materialize
 
 #: Classes of a feature's value, words that mark a domain, and labelled documents they are chosen from.
 BINS, MARKERS, SAMPLE = 16, 200, 20_000
-SYMBOLS = "*$%&#@!|^~<>{}[]=+_/\\"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+SYMBOLS = r"*$%&#@!|^~<>{}\[\]=+_/\\"
+CAPITALS = "A-Z"
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.translate(F.lower(text), ".,;:!?\"()", " " * 9), r"\s+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text), r"[\s.,;:!?\"()]+"), "")
+
+
+def _number_of(characters: str, text: Column) -> Column:
+    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
 
 def _share(part: Column, whole: Column) -> Column:
@@ -53,8 +57,8 @@ def features(docs: DataFrame, markers: dict[str, list[str]]) -> DataFrame:
     bins = [
         _share(F.size("distinct"), F.size("words")),
         _share(F.size(F.array_distinct(lines)), F.size(lines)),
-        _share(size - F.length(F.translate(text, CAPITALS, "")), size),
-        _share(4 * (size - F.length(F.translate(text, SYMBOLS, ""))), size),
+        _share(_number_of(CAPITALS, text), size),
+        _share(4 * _number_of(SYMBOLS, text), size),
         F.least(F.lit(BINS - 1), F.floor(F.log2(F.size("words") + 1))),
         *found,
     ]
