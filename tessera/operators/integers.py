@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,10 +57,13 @@ def merge_partials(partials: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return partials.groupBy(*by).agg(*aggs) if by else partials.agg(*aggs)
 
 
-def top_byte_histogram(values: DataFrame, col: str = "value") -> DataFrame:
-    """Count of values per top byte (value // 2^24), all 256 buckets present (0 if empty)."""
+def top_byte_histogram(values: DataFrame, col: str = "value", bits: int = 32, n: str | None = None) -> DataFrame:
+    """Count of values per top byte, all 256 buckets present (0 if empty).
+
+    Values have ``bits`` bits.  ``n`` names a column with how often each row's value occurs.
+    """
     spark = values.sparkSession
-    counts = values.groupBy(F.shiftright(F.col(col), 24).cast("int").alias("bucket")).agg(F.count(F.lit(1)).alias("_c"))
+    counts = values.groupBy(F.shiftright(F.col(col), bits - 8).cast("int").alias("bucket")).agg(F.sum(F.col(n) if n else F.lit(1)).alias("_c"))
     buckets = spark.range(256).select(F.col("id").cast("int").alias("bucket"))
     return buckets.join(F.broadcast(counts), "bucket", "left").select(
         "bucket", F.coalesce(F.col("_c"), F.lit(0)).cast("long").alias("count")
@@ -99,6 +104,15 @@ def exact_lower_median(values: DataFrame, col: str = "value", n_values: int | No
     return spark.createDataFrame([(n, (hi << 16) | lo)], "n_values bigint, median bigint")
 
 
+def lower_median_of_halves(spark, n_values: int, counts: Callable[[int | None], DataFrame]) -> DataFrame:
+    """The same median from counts (half, n): ``counts(None)`` by high 16 bits, ``counts(high)`` by the low ones below."""
+    if n_values == 0:
+        return spark.createDataFrame([(0, None)], "n_values bigint, median bigint")
+    high, rank = _locate(counts(None).withColumnRenamed("n", "_c"), "half", (n_values + 1) // 2)
+    low, _ = _locate(counts(high).withColumnRenamed("n", "_c"), "half", rank)
+    return spark.createDataFrame([(n_values, (high << 16) | low)], "n_values bigint, median bigint")
+
+
 def approx_quantiles(values: DataFrame, probs=(0.01, 0.5, 0.99), accuracy: int = 100_000, col: str = "value") -> DataFrame:
     """Exact count and approximate quantiles (rank error at most 1/accuracy of the count)."""
     q = F.percentile_approx(F.col(col), list(probs), accuracy)

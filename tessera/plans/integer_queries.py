@@ -11,7 +11,8 @@ from tessera.operators import integers as ops
 from tessera.plans.tables import read_table
 from tessera.session import fresh_dir, materialize
 from tessera.sources import int_blocks as ib
-from tessera.sources.uint32_files import file_ranges, range_partials, read_uint32, write_uint32
+from tessera.sources.files import below
+from tessera.sources.uint32_files import aligned_ranges, file_ranges, list_files, range_partials, read_uint32, write_uint32
 
 
 log = logging.getLogger("tessera.integers")
@@ -69,21 +70,21 @@ def uint32_write_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def uint32_approx_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.approx_quantiles(_values(spark, tables_dir))
+    return ops.approx_quantiles(ib.plain_values(_checked(spark, tables_dir)[0]))
 
 
 def uint32_approx_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.approx_distinct(_values(spark, tables_dir))
+    return ops.approx_distinct(ib.plain_values(_checked(spark, tables_dir)[0]))
 
 
 def uint32_exact_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     vblocks, status = _checked(spark, tables_dir)
     n = status.agg(F.sum("n_values")).first()[0] or 0
-    return ops.exact_lower_median(ib.block_values(vblocks), n_values=int(n))
+    return ops.lower_median_of_halves(spark, int(n), lambda high: ib.half_counts(vblocks, high))
 
 
 def uint32_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.top_byte_histogram(_values(spark, tables_dir))
+    return ops.top_byte_histogram(ib.half_counts(_checked(spark, tables_dir)[0]), "half", bits=16, n="n")
 
 
 def uint32_file_stats(spark: SparkSession, path: str) -> DataFrame:
@@ -94,3 +95,18 @@ def uint32_file_stats(spark: SparkSession, path: str) -> DataFrame:
     """
     partials = range_partials(file_ranges(spark, path))
     return ops.merge_partials(partials).select("total_sum", "min_value", "max_value")
+
+
+def uint32_stats_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Length, status and exact statistics of every real uint32 file below ``folder``, by its path there.
+
+    Empty and misaligned files are refused: they have a status and no statistics, and none of
+    their values is read.  The others are read in parallel byte ranges.
+    """
+    files = list_files(spark, folder)
+    status = F.when(F.col("length") == 0, "empty").when(F.pmod("length", F.lit(4)) != 0, "misaligned").otherwise("ok")
+    listed = files.withColumn("status", status)
+    totals = ops.merge_partials(range_partials(aligned_ranges(listed.where("status = 'ok'"))), ("path",))
+    return listed.join(totals, "path", "left").select(
+        below(F.col("path"), folder).alias("path"), F.col("length").alias("size"), "status", "n_values", "total_sum", "min_value", "max_value"
+    )

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import duplicates as dup
 from tessera.operators import text as tx
 from tessera.operators.abbreviation_model import abbreviation_model
+from tessera.operators.keywords import article_keywords as keywords
+from tessera.operators.keywords import word_collocations as collocations
 from tessera.plans import text_jobs
 from tessera.plans.tables import read_table
 from tessera.session import fresh_dir
@@ -122,6 +124,14 @@ def learned_abbreviation_model(spark: SparkSession, tables_dir: str) -> DataFram
     return abbreviation_model(_tokens(spark, tables_dir))
 
 
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return collocations(_docs(spark, tables_dir))
+
+
+def article_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keywords(_docs(spark, tables_dir))
+
+
 def corpus_word_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text_jobs.corpus_word_report(_docs(spark, tables_dir), fresh_dir(spark, "word-report"))
 

@@ -136,3 +136,26 @@ SELECT (SELECT count(*) FROM k) AS token_count,
 """
 
 CORPUS_WORD_REPORT_SQL = f"WITH k AS ({TOKENS_SQL}) {_SUMMARY_TAIL}"
+
+# Neighbouring words that occur together more than ten times, with their lift.
+WORD_COLLOCATIONS_SQL = f"""
+WITH k AS ({TOKENS_SQL}),
+t AS (SELECT lower(word) AS w, lead(lower(word)) OVER (PARTITION BY shard, line_no ORDER BY pos) AS following FROM k),
+n AS (SELECT w, count(*) AS uses FROM t GROUP BY 1),
+p AS (SELECT w, following, count(*) AS uses FROM t WHERE following IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 10)
+SELECT p.w AS first, p.following AS second, p.uses AS count, a.uses AS first_count, b.uses AS second_count,
+       p.uses * (SELECT count(*) FROM t)::DOUBLE / (a.uses::DOUBLE * b.uses) AS lift
+FROM p JOIN n a ON p.w = a.w JOIN n b ON p.following = b.w
+"""
+
+# The ten words of each line with the highest count times inverse document frequency.
+ARTICLE_KEYWORDS_SQL = f"""
+WITH k AS ({TOKENS_SQL}),
+c AS (SELECT shard, line_no, lower(word) AS word, count(*) AS count FROM k GROUP BY 1, 2, 3),
+d AS (SELECT word, count(*) AS docs FROM c GROUP BY 1),
+s AS (SELECT shard, line_no, c.word, count, docs,
+             round(count * ln((SELECT count(DISTINCT (shard, line_no)) FROM k)::DOUBLE / docs), 9) AS score
+      FROM c JOIN d ON c.word = d.word),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY shard, line_no ORDER BY score DESC, word) AS INTEGER) AS rank FROM s)
+SELECT shard, line_no, rank, word, count, docs, score FROM r WHERE rank <= 10
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,18 +22,22 @@ def scan_corpus(lines: DataFrame, id_cols: tuple[str, ...] = ("shard", "line_no"
 
 
 def read_dump(spark, paths) -> DataFrame:
-    """Read raw dump files as text lines with a stable identity (file path, line number).
+    """Lines of raw dump files with a stable identity: ``shard`` (the file's path), ``line_no`` (from 0) and ``value``.
 
-    Each file is read whole by one task (``wholetext``) and split into lines
-    there, so numbering is exact; use it for dumps of many moderate files.  The
-    shard is the file path and ``line_no`` the zero-based line number.
+    Lines end at LF, CR or CRLF.  Large files are read in splits by several tasks.  Only the
+    numbers of lines in earlier splits of a file are needed to number those of a split, so the
+    texts are not shuffled to number them.  A byte-order mark at the start of a file is dropped.
     """
-    files = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("shard"), "value")
-    arr = F.split(F.col("value"), "\n", -1)
-    # A final newline ends the last line; it does not start an empty one.
-    arr = F.when(F.element_at(arr, -1) == F.lit(""), F.slice(arr, 1, F.size(arr) - 1)).otherwise(arr)
-    lines = files.select("shard", F.posexplode(arr).alias("line_no", "value"))
-    return lines.select("shard", F.col("line_no").cast("long"), "value")
+    lines = spark.read.option("recursiveFileLookup", "true").text(paths).select(
+        F.col("_metadata.file_path").alias("shard"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"),
+        "value",
+    )
+    splits = lines.groupBy("shard", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy("shard").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = splits.select("shard", "_start", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return lines.join(shifts, ["shard", "_start"]).select("shard", (F.col("_id") + F.col("_shift")).alias("line_no"), "value")
 
 
 def read_corpus(spark, paths) -> DataFrame:

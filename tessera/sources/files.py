@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def split_paths(paths: str | Iterable[str]) -> list[str]:
@@ -74,6 +76,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def below(path: Column, folder: str) -> Column:
+    """A file's path relative to ``folder``; other paths stay as they are."""
+    start = re.sub("^[A-Za-z][A-Za-z0-9+.-]*:/+", "/", folder).rstrip("/") + "/"
+    at = F.instr(path, start)
+    return F.when(at > 0, F.substring(path, at + len(start), F.length(path))).otherwise(path)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (staging output that is not published)."""
     fs, hpath = _fs_and_path(spark, path)

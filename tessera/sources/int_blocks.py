@@ -101,6 +101,51 @@ def _interior(offset: int, n: int) -> tuple[int, int]:
     return a, max(a, e)
 
 
+def half_counts(vblocks: DataFrame, high: int | None = None) -> DataFrame:
+    """``half, n``: values by their high 16 bits, or by the low 16 bits of those whose high ones are ``high``.
+
+    Each task counts its blocks in one array, so at most 65,536 rows leave it.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            for offset, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                a, e = _interior(offset, len(data))
+                if e > a:
+                    values = np.frombuffer(data, dtype=">u4", count=(e - a) // 4, offset=a).astype(np.uint32)
+                    halves = values >> 16 if high is None else values[values >> 16 == high] & 0xFFFF
+                    totals += np.bincount(halves, minlength=1 << 16)
+        seen = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], names=["half", "n"])
+
+    ship_by_value()
+    inside = vblocks.select("offset", "data").mapInArrow(count, "half bigint, n bigint")
+    value = F.col("value")
+    edges = edge_values(vblocks)
+    if high is not None:
+        edges = edges.where(F.shiftright(value, 16) == high)
+    half = F.shiftright(value, 16) if high is None else value.bitwiseAND(F.lit(0xFFFF))
+    halves = inside.unionByName(edges.select(half.cast("long").alias("half"), F.lit(1).cast("long").alias("n")))
+    return halves.groupBy("half").agg(F.sum("n").alias("n"))
+
+
+def plain_values(vblocks: DataFrame) -> DataFrame:
+    """Only the ``value`` of every value, without its file and place."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for offset, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                a, e = _interior(offset, len(data))
+                if e > a:
+                    values = np.frombuffer(data, dtype=">u4", count=(e - a) // 4, offset=a).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(values)], names=["value"])
+
+    ship_by_value()
+    inside = vblocks.select("offset", "data").mapInArrow(decode, "value bigint")
+    return inside.unionByName(edge_values(vblocks).select("value"))
+
+
 def _decode_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         paths = batch.column("path").to_pylist()

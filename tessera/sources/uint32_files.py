@@ -29,12 +29,12 @@ from pyspark.sql.datasource import (
 )
 
 from tessera.functions.executor import ship_by_value
-from tessera.sources.files import exists
 
 # Bytes per read partition and per decoded batch; both multiples of 4.
 RANGE_BYTES = 64 * 1024 * 1024
 BATCH_BYTES = 4 * 1024 * 1024
 MAX_UINT32 = 4294967295
+TASK_RANGES = 16
 
 
 def _fs(path: str):
@@ -216,23 +216,33 @@ def write_uint32(df: DataFrame, path: str, column: str = "value") -> None:
     df.select(column).write.format("uint32").option("column", column).mode("append").save(path)
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Path and length of every file below ``path``, without reading any; fails if there is no such path.
+
+    Spark's own file sources leave empty files out of their listings, but those must be refused too.
+    """
+    return spark.createDataFrame([(uri, size) for uri, _, size in list_value_files(path)], "path string, length long")
+
+
+def aligned_ranges(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Non-empty files cut into byte ranges aligned to 4 bytes: (path, start, length)."""
+    step = max(4, range_bytes - range_bytes % 4)
+    starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(step).cast("long"))
+    ranges = files.select("path", "length", F.explode(starts).alias("start"))
+    return ranges.select("path", "start", F.least(F.lit(step), F.col("length") - F.col("start")).alias("length"))
+
+
 def file_ranges(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """One row per aligned byte range of every file under ``path``: (path, start, length).
 
-    Files are listed by Spark (``binaryFile`` with only path and length selected
-    reads no content) and checked before any range is read: a missing path, or an
-    empty or misaligned file, fails with an error naming it.
+    Files are listed and checked before any range is read: a missing path, or an empty or
+    misaligned file, fails with an error naming it.
     """
-    if not exists(spark, path):
-        raise FileNotFoundError(f"input path {path} not found")
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "length")
+    listing = list_files(spark, path)
     bad = listing.where((F.col("length") == 0) | (F.pmod(F.col("length"), F.lit(4)) != 0)).orderBy("path").limit(1).collect()
     if bad:
         check_value_file(bad[0]["path"], int(bad[0]["length"]))
-    step = max(4, range_bytes - range_bytes % 4)
-    starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(step).cast("long"))
-    ranges = listing.select("path", "length", F.explode(starts).alias("start"))
-    return ranges.select("path", "start", F.least(F.lit(step), F.col("length") - F.col("start")).alias("length"))
+    return aligned_ranges(listing, range_bytes)
 
 
 def _range_partials(batches):
@@ -269,9 +279,11 @@ def range_partials(ranges: DataFrame) -> DataFrame:
     """Partial statistics (path, n, s, mn, mx) of each byte range, computed in its task.
 
     A 64 MiB range holds 2^24 values, so its sum fits a long; callers add the
-    partials exactly as DECIMAL(38,0).
+    partials exactly as DECIMAL(38,0).  A task reads at most about ``TASK_RANGES`` ranges,
+    so a lost one repeats little.
     """
     ship_by_value()
-    return ranges.repartition(ranges.sparkSession.sparkContext.defaultParallelism).mapInArrow(
+    tasks = max(ranges.sparkSession.sparkContext.defaultParallelism, ranges.count() // TASK_RANGES)
+    return ranges.repartition(tasks).mapInArrow(
         _range_partials, "path string, n bigint, s bigint, mn bigint, mx bigint"
     )

@@ -176,6 +176,28 @@ def test_pair_history_writes_only_when_a_day_loads(spark, archives, tmp_path):
     assert [p for p in os.listdir(tmp_path) if "staging" in p] == []
 
 
+def test_reconciling_ticks_with_archives(spark, archives):
+    # Archives hold AAA trades 1 to 6 of 2025-01-01 and BBB trades 1 to 5 of 2025-01-04.
+    t0, day = 1735689600000000, 86400000000
+    landed_rows = trade_rows(decode_archives(archives)).where("pair = 'AAA'").dropDuplicates(["trade_id"])
+    same = landed_rows.where("trade_id in (1, 2, 3)").drop("day")
+    other = spark.createDataFrame(
+        [
+            ("AAA", 3, None, 1.0, 1.0, t0, True, True),
+            ("AAA", 90, 1.0, 1.0, 1.0, t0, True, None),
+            ("AAA", 91, 1.0, 1.0, 1.0, t0 + day, True, True),
+            ("AAA", 92, 1.0, 1.0, 1.0, None, True, True),
+            ("ZZZ", 1, 1.0, 1.0, 1.0, t0, True, True),
+        ],
+        same.schema,
+    )
+    got = {(r.pair, r.trade_id): (r.issue, r.tick_rows, r.archive_rows) for r in jobs.reconcile_trades(same.union(same).union(other), archives).collect()}
+    assert got[("AAA", 3)] == ("different", 3, 1) and got[("AAA", 90)] == ("missing_in_archives", 1, 0)
+    assert got[("AAA", 6)] == ("missing_in_ticks", 0, 1) and got[("BBB", 5)] == ("missing_in_ticks", 0, 1)
+    assert {k for k, v in got.items() if v[0] != "missing_in_ticks"} == {("AAA", 3), ("AAA", 90)} | {k for k in got if got[k][0] == "different"}
+    assert ("AAA", 1) not in got and ("AAA", 91) not in got and ("AAA", 92) not in got and ("ZZZ", 1) not in got
+
+
 def test_field_and_member_rules(spark):
     # Made-up archives: an empty member and a signed integer are fine, a byte-order mark is not.
     t, line = dt.datetime(2025, 1, 3), csv_lines(1, 1)

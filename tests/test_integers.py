@@ -184,3 +184,19 @@ def test_reports_see_files_that_land_later(spark, tmp_path):
     assert iq.uint32_stats_per_file(spark, tables).count() == 2
     assert sorted(r.value for r in iq.uint32_file_scan(spark, tables).collect()) == [6, 60]
     assert iq.refused_files(spark, tables).count() == 150
+
+
+def test_statistics_of_real_files(spark, tmp_path):
+    from tessera.plans.integer_queries import uint32_file_stats, uint32_stats_by_file
+
+    (tmp_path / "in" / "deep").mkdir(parents=True)
+    (tmp_path / "in" / "deep" / "a.bin").write_bytes(encode([5, 2**32 - 1]))
+    assert tuple(uint32_file_stats(spark, str(tmp_path / "in")).first()) == (2**32 + 4, 5, 2**32 - 1)
+    (tmp_path / "in" / "empty.bin").write_bytes(b"")
+    (tmp_path / "in" / "odd.bin").write_bytes(b"12345")
+    got = {r.path: (r.size, r.status, r.total_sum) for r in uint32_stats_by_file(spark, str(tmp_path / "in")).collect()}
+    assert got == {"deep/a.bin": (8, "ok", 2**32 + 4), "empty.bin": (0, "empty", None), "odd.bin": (5, "misaligned", None)}
+    with pytest.raises(ValueError, match="empty.bin is empty"):
+        uint32_file_stats(spark, str(tmp_path / "in"))
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        uint32_stats_by_file(spark, str(tmp_path / "nowhere"))
