@@ -117,10 +117,11 @@ def hidden(text: str) -> list[tuple[str, int, int]]:
 
     A worklist holds the layers still to be read.  Each yields further ones: itself with URL or
     Unicode escapes decoded, and the content of each base64 run, decompressed if need be.  It ends
-    when no layer yields a text not seen before, so encodings that lead back to themselves end too.
+    when no layer yields a text not seen before at its place, so encodings that lead back to themselves
+    end too, and each copy of an encoded secret is found.
     """
     found: list[tuple[str, int, int]] = []
-    work, seen = [Layer(text, [(0, 0, len(text), True)])], {text}
+    work, seen = [Layer(text, [(0, 0, len(text), True)])], {(text, 0, len(text))}
     while work:
         layer = work.pop()
         new = _replaced(layer, PERCENT, _percent) if "%" in layer.text else []
@@ -136,8 +137,9 @@ def hidden(text: str) -> list[tuple[str, int, int]]:
                 except UnicodeDecodeError:
                     pass
         for x in new:
-            if x.text not in seen:
-                seen.add(x.text)
+            key = x.text, *x.origin(0, len(x.text))
+            if key not in seen:
+                seen.add(key)
                 found += [(kind, *x.origin(start, end)) for kind, start, end in matches(x.text)]
                 work.append(x)
     return found

@@ -95,6 +95,15 @@ def test_secrets_in_every_layer(spark):
     assert [clean[i] for i in range(len(ODD))] == ODD and clean[7] == '[removed]"' and clean[8] == "x [removed] y"
 
 
+def test_every_copy_of_an_encoded_secret():
+    # A made-up credential.
+    layer = base64.b64encode(b'token = "abcdef123"').decode()
+    for encoded in (layer, quote(quote("token=abcdef123%")), base64.b64encode(layer.encode()).decode()):
+        text = f"one {encoded} two {encoded} three"
+        _, hidden = scan(text.encode())
+        assert len(hidden) == 2 and hidden[0][2] <= text.index(" two ") < hidden[1][1]
+
+
 def test_word_probabilities_sum_over_all_segmentations():
     lattice = Lattice.of(*read_pieces())
     pieces, _ = read_pieces()
