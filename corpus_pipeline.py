@@ -38,8 +38,8 @@ def secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Use low-quality documents less often, so that 95 % of tokens are of good ones, which all stay."""
-    rates = mixing_rates(docs, labelled_domains(spark, tables_dir), {"good": 0.95, "low": 0.05}, whole="good")
+    """Repeat good documents, so that 95 % of tokens are of good ones, while every document stays."""
+    rates = mixing_rates(docs, labelled_domains(spark, tables_dir), {"good": 0.95, "low": 0.05}, keep_all=True)
     return mixed(docs, rates)
 
 

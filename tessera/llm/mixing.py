@@ -122,11 +122,32 @@ def fit_rates(measured: DataFrame, targets: dict[str, float], rounds: int = 40,
     return best
 
 
+def _rates_from_one(measured: DataFrame, weights: dict[str, float]) -> Column:
+    """Rates of 1 and more: every document once, and repeats that bring the domains to their weights.
+
+    Rates linear in the posterior that meet the weights grow with the total, so there is a least
+    total at which the lowest of them is 1.  Where domains are hard to tell apart it is very large
+    or does not exist; then the total is twice what the scarcest target needs, and the fit gets as
+    near as it can.
+    """
+    p = [F.get("posterior", F.lit(i)) for i in range(len(weights))]
+    sums = [F.sum(F.col("tokens") * x * y) for x in p for y in p]
+    row = measured.agg(*(s.alias(f"s{i}") for i, s in enumerate(sums))).first()
+    shared = np.array([x or 0.0 for x in row]).reshape(len(p), len(p))
+    own = shared.sum(axis=0)  # posteriors of a document add up to 1
+    wanted = np.array(list(weights.values()), "float64")
+    lowest = np.linalg.solve(shared + (1e-9 * np.trace(shared) + 1e-9) * np.eye(len(own)), wanted).min()
+    total = 2 * (own / wanted).max()
+    if lowest > 0:
+        total = min(total, 1 / lowest)
+    return 1 + fit_rates(measured, dict(zip(weights, np.maximum(wanted * total - own, 0.0), strict=True)))
+
+
 def mixing_rates(
     docs: DataFrame,
     labelled: DataFrame,
     weights: dict[str, float],
-    whole: str | None = None,
+    keep_all: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -134,8 +155,9 @@ def mixing_rates(
 
     ``labelled`` names the ``domain`` of some documents.  A classifier learned from them gives every
     document a probability of each domain, and ``fit_rates`` finds rates at which the expected tokens
-    of the domains have the target ``weights``.  All tokens together stay as many as they are or, if
-    ``whole`` names a domain, as many as let that domain keep all of its own.
+    of the domains have the target ``weights``.  All tokens together stay as many as they are.  With
+    ``keep_all`` no rate is below 1: documents of the other domains are repeated instead of using any less often,
+    so there are more tokens in the end.
 
     Returns ``doc_id, tokens, posterior`` (in the order of ``weights``), ``rate`` and ``copies``: the
     rate rounded up or down by a hash of the id, so that the total is met on average.  Null texts are
@@ -147,10 +169,12 @@ def mixing_rates(
     known = labelled.where(F.col("domain").isin(domains)).groupBy(F.col(id_col).alias("doc_id")).agg(F.min("domain").alias("domain"))
     measured = materialize(features(source, marker_words(source, known, domains)), "features")
     likely = materialize(posteriors(measured, known, domains), "posteriors")
-    now = likely.agg(*(F.sum(F.col("tokens") * F.get("posterior", F.lit(i))).alias(d) for i, d in enumerate(domains))).first()
-    own = {d: now[i] or 0.0 for i, d in enumerate(domains)}
-    total = own[whole] / weights[whole] if whole else sum(own.values()) / sum(weights.values())
-    rate = fit_rates(likely, {d: w * total for d, w in weights.items()})
+    if keep_all:
+        rate = _rates_from_one(likely, weights)
+    else:
+        now = likely.agg(*(F.sum(F.col("tokens") * F.get("posterior", F.lit(i))).alias(d) for i, d in enumerate(domains))).first()
+        total = sum(x or 0.0 for x in now) / sum(weights.values())
+        rate = fit_rates(likely, {d: w * total for d, w in weights.items()})
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / float(1 << 32)
     return likely.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 

@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm.cluster_tree import TreeSettings, nearest_neighbours
 from tessera.llm.exact_search import top_products
 from tessera.llm.mixing import mixed, mixing_rates
@@ -61,3 +62,19 @@ def test_mixing_meets_targets(spark):
     assert result.columns == docs.columns and result.where("doc_id is null").count() == 1
     assert result.where("text like 'BUY%'").count() < 120 and result.where("text like 'some%'").select("doc_id").distinct().count() == 801
     assert mixing_rates(docs.limit(0), labelled, {"plain": 0.95, "junk": 0.05}).count() == 0
+
+
+def test_mixing_stage_keeps_every_document(spark, scratch):
+    # Made-up texts; some are half junk, so that their domain is uncertain.
+    plain, junk = "some plain words in a row ", "BUY NOW $$$ "
+    texts = [(i, [junk, plain + junk, plain, plain, plain][i % 5] * (1 + i % 7), "x") for i in range(1000)] + [(1000, None, None), (1001, "", None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, copies string")
+    low = (F.col("doc_id") % 5 == 0) | (F.col("doc_id") % 50 == 1)
+    labels = docs.where("doc_id < 500").select("doc_id", F.when(low, 0).otherwise(1).alias("quality"), F.lit(0).alias("toxic"))
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    result = corpus_pipeline.mixing(spark, docs, scratch)
+    assert {r.doc_id for r in result.select("doc_id").collect()} == set(range(1002))
+    words = F.size(F.split(F.trim("text"), " +"))
+    junk_words, all_words = result.agg(F.sum(F.when(F.col("doc_id") % 5 == 0, words)), F.sum(words)).first()
+    assert 0.03 < junk_words / all_words < 0.06
+    assert corpus_pipeline.mixing(spark, docs.limit(0), scratch).count() == 0
