@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import base64
-import binascii
+import codecs
 import re
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +26,15 @@ KEYWORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#([0-9]{1,7});|&#[xX]([0-9A-Fa-f]{1,6});")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: 16 or more characters, which may go on over single line breaks.
+BASE64 = re.compile(
+    r"(?<![A-Za-z0-9+/_-])(?=(?:[A-Za-z0-9+/_-](?:\r?\n)?){16})[A-Za-z0-9+/_-]+(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}"
+)
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 #: A compressed layer that unpacks to more is not read: its whole region counts as a secret of kind ``oversized``.
 LARGEST_LAYER = 64 << 20
+#: Compressed bytes read at a time.
+STEP = 1 << 16
 
 _HEX_RUN = bytes(b in b"0123456789abcdef" for b in range(256))
 _BASE64_RUN = bytes(bytes([b]).isalnum() or b in b"+/_-" for b in range(256))
@@ -95,30 +102,83 @@ def _escape(m: re.Match) -> str:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else ""
 
 
-def _unpacked(run: str) -> bytes | None:
-    """The bytes of a base64 run, decompressed if they are a gzip or zlib stream; None if there are too many."""
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-    except binascii.Error:
-        return b""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        stream = zlib.decompressobj(47)
+class Packed:
+    """Bytes and where their stretches came from in the original text: (position here, start there, end there)."""
+
+    def __init__(self, data: bytes, parts: list[tuple[int, int, int]]):
+        self.data, self.parts, self.starts = data, parts, [p[0] for p in parts]
+
+    def text(self) -> Layer:
+        """The bytes as text; those that are not UTF-8 are replaced, so that what lies between them can be read."""
+        decoder = codecs.getincrementaldecoder("utf-8")("replace")
+        pieces, parts, length = [], [], 0
+        for (at, first, last), stop in zip(self.parts, [*self.starts[1:], len(self.data)], strict=True):
+            piece = decoder.decode(self.data[at:stop], stop == len(self.data))
+            if piece:
+                parts.append((length, first, last, False))
+                pieces.append(piece)
+                length += len(piece)
+        return Layer("".join(pieces), parts)
+
+    def streams(self) -> Iterator[tuple[bytes | None, int, int]]:
+        """Content and origin of every gzip or zlib stream that starts with a stretch or where another ends; None for too much."""
+        todo = self.starts[::-1]
+        while todo:
+            start = todo.pop()
+            if self.data.startswith((b"\x1f\x8b", b"\x78"), start):
+                content, end = _inflated(self.data, start)
+                if content or content is None:
+                    yield content, self.parts[bisect_right(self.starts, start) - 1][1], self.parts[bisect_left(self.starts, end) - 1][2]
+                    if end not in self.starts[bisect_left(self.starts, end) :][:1]:
+                        todo.append(end)
+
+
+def _inflated(data: bytes, at: int) -> tuple[bytes | None, int]:
+    """The content of the stream that starts at ``at``, as far as it is sound, and its end; None if it is too much."""
+    stream, blocks, size = zlib.decompressobj(47), [], 0
+    while at < len(data) and not stream.eof:
+        piece = data[at : at + STEP]
         try:
-            data = stream.decompress(data, LARGEST_LAYER)
+            blocks.append(stream.decompress(piece, LARGEST_LAYER + 1 - size))
         except zlib.error:
-            return data
-        return None if stream.unconsumed_tail else data
-    return data
+            break
+        size += len(blocks[-1])
+        if size > LARGEST_LAYER:
+            return None, len(data)
+        at += len(piece) - len(stream.unused_data)
+    return b"".join(blocks), at
+
+
+def _unpacked(layer: Layer, m: re.Match) -> Iterator[Packed]:
+    """The bytes of a base64 run.
+
+    A word on the line above is joined to a run too, and shifts it.  So the run is decoded from the
+    first line of each alignment, and every later line of that alignment begins a stretch of its own.
+    """
+    lines, length, last, cuts = [], 0, 0, {}
+    for line in BASE64_LINE.finditer(m[0]):
+        cuts.setdefault(length % 4, []).append((length, m.start() + line.start(), last))
+        lines.append(line[0])
+        length, last = length + len(line[0]), m.start() + line.end()
+    joined = "".join(lines).replace("-", "+").replace("_", "/")
+    for own in cuts.values():
+        first = own[0][0]
+        body = joined[first : length - ((length - first) % 4 == 1)]
+        data = base64.b64decode(body + "=" * (-len(body) % 4))
+        ends = [*(before for _, _, before in own[1:]), m.end()]
+        parts = [((at - first) // 4 * 3, *layer.origin(start, end)) for (at, start, _), end in zip(own, ends, strict=True)]
+        parts = [p for p in parts if p[0] < len(data)]
+        if parts:
+            yield Packed(data, parts)
 
 
 def hidden(text: str) -> list[tuple[str, int, int]]:
     """Secrets inside encoded layers, as ranges of ``text``.
 
     A worklist holds the layers still to be read.  Each yields further ones: itself with URL or
-    Unicode escapes decoded, and the content of each base64 run, decompressed if need be.  It ends
-    when no layer yields a text not seen before at its place, so encodings that lead back to themselves
-    end too, and each copy of an encoded secret is found.
+    Unicode escapes decoded, and the bytes of each base64 run, as text and decompressed as often as
+    they can be.  It ends when no layer yields anything not seen before at its place, so encodings
+    that lead back to themselves end too, and each copy of an encoded secret is found.
     """
     found: list[tuple[str, int, int]] = []
     work, seen = [Layer(text, [(0, 0, len(text), True)])], {(text, 0, len(text))}
@@ -126,16 +186,19 @@ def hidden(text: str) -> list[tuple[str, int, int]]:
         layer = work.pop()
         new = _replaced(layer, PERCENT, _percent) if "%" in layer.text else []
         new += _replaced(layer, ESCAPE, _escape) if "\\" in layer.text or "&#" in layer.text else []
-        for m in BASE64.finditer(layer.text):
-            data = _unpacked(m[0])
-            place = layer.origin(*m.span())
-            if data is None:
-                found.append(("oversized", *place))
-            elif data:
-                try:
-                    new.append(Layer(data.decode(), [(0, *place, False)]))
-                except UnicodeDecodeError:
-                    pass
+        packed = [p for m in BASE64.finditer(layer.text) for p in _unpacked(layer, m)]
+        while packed:
+            one = packed.pop()
+            key = one.data, one.parts[0][1], one.parts[-1][2]
+            if key in seen:
+                continue
+            seen.add(key)
+            new.append(one.text())
+            for content, start, end in one.streams():
+                if content is None:
+                    found.append(("oversized", start, end))
+                else:
+                    packed.append(Packed(content, [(0, start, end)]))
         for x in new:
             key = x.text, *x.origin(0, len(x.text))
             if key not in seen:
@@ -153,7 +216,7 @@ def scan(data: bytes) -> tuple[list, list]:
     """Secrets of a UTF-8 text: those written plainly, and those that only decoding shows."""
     lower = data.lower()
     plain = b"AKIA" in data or any(k in lower for k in KEYWORDS) or b"\1" * 24 in data.translate(_HEX_RUN)
-    encoded = b"%" in data or b"\\" in data or b"&#" in data or b"\1" * 16 in data.translate(_BASE64_RUN)
+    encoded = b"%" in data or b"\\" in data or b"&#" in data or b"\1" * 16 in data.translate(_BASE64_RUN, b"\r\n")
     if not (plain or encoded):
         return [], []
     text = data.decode("utf-8", "replace")

@@ -4,6 +4,7 @@ import base64
 import gzip
 import math
 import random
+import zlib
 from collections import Counter
 from urllib.parse import quote
 
@@ -84,6 +85,15 @@ def test_secrets_in_every_layer(spark):
         quote(plain), quote(quote(plain)), base64.b64encode(plain.encode()).decode(),
         base64.b64encode(gzip.compress(quote(plain).encode())).decode(), "".join(f"\\u{ord(c):04x}" for c in plain),
     ]
+    long = [f"{' '.join(words(5, 300))} {plain}", f"{'.' * 50}{plain}"]
+    layers += [
+        base64.b64encode(gzip.compress(zlib.compress(plain.encode()))).decode(),
+        base64.encodebytes(gzip.compress(long[0].encode())).decode().strip(),
+        base64.encodebytes(long[1].encode()).decode().strip(),
+        base64.encodebytes(long[1].encode()).decode().strip().replace("\n", "\r\n"),
+        base64.b64encode(gzip.compress(b"nothing") + gzip.compress(plain.encode())).decode(),
+        base64.b64encode(b"\xff\x00" + plain.encode()).decode(),
+    ]
     for layer in layers:
         base, hidden = scan(f"é before {layer} after".encode())
         assert not base and [kind for kind, *_ in hidden] == ["assign"]
@@ -104,6 +114,16 @@ def test_every_copy_of_an_encoded_secret():
         assert len(hidden) == 2 and hidden[0][2] <= text.index(" two ") < hidden[1][1]
 
 
+def test_lines_around_an_encoded_secret_stay():
+    # A made-up credential between lines of words.
+    for content in (b'token = "abcdef123"', gzip.compress(b'token = "abcdef123" ' + b"x" * 7)):
+        layer = base64.b64encode(content).decode()
+        for above in ("", "a\n", "of\n", "the\n", "word\n", "other\nwords\n"):
+            text = f"{above}{layer}\nnext\nlines"
+            _, hidden = scan(text.encode())
+            assert [text[start:end] for _, start, end in hidden] == [layer]
+
+
 def test_word_probabilities_sum_over_all_segmentations():
     lattice = Lattice.of(*read_pieces())
     pieces, _ = read_pieces()
