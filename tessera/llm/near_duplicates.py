@@ -126,22 +126,29 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int, id_col: str =
     node of the graph, so copies are never paired.  Null ids keep their row but name no component.
     """
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    prints = materialize(fingerprints(source, shingle, keep=["doc_id"]), "fingerprints")
+    return _grouped(source, shingle, max_bits).select("doc_id", "fingerprint", "component_id")
+
+
+def _grouped(source: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """``source`` without its texts, with the fingerprint, ``component_id`` and ``root`` (a fingerprint that names the component)."""
+    kept = [c for c in source.columns if c != "text"]
+    prints = materialize(fingerprints(source, shingle, keep=kept), "fingerprints")
     groups = connected_components(links(prints, max_bits)).withColumnsRenamed({"node": "fingerprint", "component": "root"})
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     nodes = nodes.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     smallest = nodes.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(nodes.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    return prints.join(nodes.join(smallest, "root").select("fingerprint", "component_id", "root"), "fingerprint")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int, max_bits: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents, less all but the one with the smallest id of each near-duplicate group.
 
-    Of rows that share an id one stays.  Documents without an id cannot be told apart by it, so all stay.
+    Rows that share an id are told apart by their texts.  Documents without an id all stay.
     """
-    found = near_duplicates(docs.where(F.col(id_col).isNotNull()), shingle, max_bits, id_col, text_col)
-    first = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(id_col)).distinct()
-    kept = docs.join(first, id_col, "left_semi").select(*docs.columns).dropDuplicates([id_col])
-    return kept.unionByName(docs.where(F.col(id_col).isNull()))
+    content = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    named = docs.where(F.col(id_col).isNotNull())
+    source = named.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), content.alias("__content"))
+    first = _grouped(source, shingle, max_bits).groupBy("root").agg(F.min(F.struct("doc_id", "__content")).alias("first"))
+    first = first.select(F.col("first.doc_id").alias(id_col), "first.__content")
+    kept = named.withColumn("__content", content).join(first, [id_col, "__content"], "left_semi")
+    return kept.dropDuplicates([id_col, "__content"]).select(*docs.columns).unionByName(docs.where(F.col(id_col).isNull()))

@@ -183,6 +183,12 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group)) and kept.columns == docs.columns
 
 
+def test_unlike_texts_of_one_id_both_stay(spark):
+    texts = [" ".join(words(i, 300)) for i in (1, 2, 1, 3)]
+    kept = without_near_duplicates(table(spark, texts, [7, 7, 8, 8]), 4, 4).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(7, texts[0]), (7, texts[1]), (8, texts[3])])
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults, half of them inflected.
     def text(i):
