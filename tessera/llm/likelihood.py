@@ -101,10 +101,12 @@ def score_likelihood(
         for batch in batches:
             found = batch.column(0).to_pylist()
             counts = batch.column(1).to_numpy(zero_copy_only=False)
-            pieces = np.exp(lattice.score([w.decode("utf-8", "replace") for w in found]))
-            pieces[[i for i, w in enumerate(found) if not w]] = 0
-            chance = np.maximum((1 - fresh) * counts / max(tokens, 1) + fresh * pieces, 1e-300)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.log10(chance))], ["word", "n", "score"])
+            pieces = lattice.score([w.decode("utf-8", "replace") for w in found])
+            pieces[[i for i, w in enumerate(found) if not w]] = -np.inf
+            whole = np.full(len(found), -np.inf)
+            np.log((1 - fresh) * counts / max(tokens, 1), out=whole, where=counts > 0)
+            chance = np.logaddexp(whole, np.log(fresh) + pieces)  # of long words too small for a plain number
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chance / np.log(10))], ["word", "n", "score"])
 
     scored = materialize(map_batches(words, weigh, "word binary, n long, score double"), "word-scores")
     size = F.floor(8 * F.log2(F.col("n"))).alias("size")

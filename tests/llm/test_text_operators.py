@@ -153,6 +153,12 @@ def test_likelihood_counts_and_held_out_gain(spark):
     assert rows[len(texts) - 1].score < 2 * rows[11].score  # unknown words against known ones
 
 
+def test_likelihood_of_long_words_falls_with_their_length(spark):
+    texts = [" ".join(words(1, 200)), "漢字" * 500, "漢字" * 1000, "漢字" * 2000]
+    rows = {r.doc_id: r.score for r in score_likelihood(table(spark, texts), F.col("doc_id") == 0, Lattice.of(*read_pieces())).collect()}
+    assert rows[1] < -1000 and math.isclose(rows[3] - rows[2], 2 * (rows[2] - rows[1]), rel_tol=1e-6)
+
+
 def test_repeated_windows_equal_brute_force(spark):
     shared, other = words(1, 60), words(2, 12)
     texts = [*ODD, *(" ".join(words(10 + i, 50) + shared[i : i + 40] + words(30 + i, 30)) for i in range(8))]
