@@ -9,6 +9,7 @@ from tessera.llm.cluster_tree import nearest_neighbours
 from tessera.llm.encoder import read_vocabulary
 from tessera.llm.exact_search import top_products
 from tessera.llm.lattice import Lattice, read_pieces
+from tessera.llm.licences import find_licences
 from tessera.llm.likelihood import score_likelihood
 from tessera.llm.mixing import mixing_rates
 from tessera.llm.near_duplicates import near_duplicates
@@ -115,6 +116,30 @@ def repeated_phrases_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that the texts of ``documents`` name or whose notices they hold.
+
+    ``score`` is 1 where a licence is named, else the largest share of a notice that stands in the text.
+    """
+    found = find_licences(read_table(spark, tables_dir, "documents"), keep=["doc_id"])
+    places, named = F.col("names.first_word"), F.col("names.label")
+    shares = F.coalesce(F.array_max("notices.share"), F.lit(0.0))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("names").cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        _joined(named).alias("base_labels"),
+        _joined(F.concat(named, F.col("notices.label"))).alias("labels"),
+        F.when(F.size("names") > 0, 1.0).otherwise(shares).alias("score"),
+    )
+
+
+def _joined(labels: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+
 def _finite(vector: str, value: Column) -> Column:
     """``value``, or null where the vector has a component that is not finite."""
     odd = F.exists(vector, lambda x: F.isnan(x) | (F.abs(x) == float("inf")))
