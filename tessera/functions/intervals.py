@@ -24,7 +24,7 @@ def parse_interval(text: str) -> int:
     stripped = text.strip()
     match = _INTERVAL.fullmatch(stripped)
     if match is None:
-        raise ValueError(f"bad interval {text!r}; expected digits then ms, s, m, h or d, e.g. 500ms, 1s, 5m, 1h, 3d")
+        raise ValueError(f"bad interval {text!r}; write a whole number and a unit (ms, s, m, h or d), such as 90s")
     micros = int(match.group(1)) * UNIT_MICROS[match.group(2)]
     if micros == 0:
         raise ValueError(f"interval {text!r} is zero")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.session import fresh_dir
 from tessera.streaming import archives as sa
 from tessera.streaming import integers as si
+from tessera.streaming import live_candles as sl
 from tessera.streaming import text as st
 from tessera.streaming import trades as s
 from tessera.streaming.common import table_stream
@@ -55,3 +56,10 @@ def trade_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "ingest-stream")
     sa.stream_ingest(table_stream(sa.archive_stream, spark, tables_dir, "trade_archives"), out, ckpt)
     return sa.read_stream_ingest(spark, out)
+
+
+def live_candles_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly candles as published live, beside those corrected for trades that landed late."""
+    out, ckpt = _dirs(spark, "live-candles")
+    sl.stream_live_candles(table_stream(sa.archive_stream, spark, tables_dir, "trade_archives"), out, ckpt)
+    return sl.read_corrected_candles(spark, out)

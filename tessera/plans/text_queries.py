@@ -13,6 +13,9 @@ from tessera.operators import text as tx
 from tessera.operators.abbreviation_model import abbreviation_model
 from tessera.operators.keywords import article_keywords as keywords
 from tessera.operators.keywords import word_collocations as collocations
+from tessera.operators.misspellings import misspelt_words as misspellings
+from tessera.operators.phrase_index import find_phrases, write_phrase_index
+from tessera.operators.sentences import article_sentences as sentences
 from tessera.plans import text_jobs
 from tessera.plans.tables import read_table
 from tessera.session import fresh_dir
@@ -138,3 +141,24 @@ def corpus_word_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus_word_report_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text_jobs.corpus_word_report_legacy(_docs(spark, tables_dir), fresh_dir(spark, "word-report-legacy"))
+
+
+def article_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every article cut into sentences, but not at abbreviations and initials."""
+    return sentences(_docs(spark, tables_dir))
+
+
+def misspelt_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rare words that are one slip away from a frequent one."""
+    return misspellings(_tokens(spark, tables_dir))
+
+
+#: Phrases that the search report looks up.
+PHRASES = ["of the", "Как и", "до н.э."]
+
+
+def phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every place in the dump where some phrases occur, found in an index that is written first."""
+    index = fresh_dir(spark, "phrase-index")
+    write_phrase_index(_docs(spark, tables_dir), index)
+    return find_phrases(spark, index, PHRASES)

@@ -9,8 +9,13 @@ shared folder and return it as read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.operators.bursts import trading_bursts as bursts
+from tessera.operators.candles import candles
+from tessera.operators.correlations import return_correlations
 from tessera.operators.series import candle_returns, gap_filled_candles, side_imbalance, within_span
+from tessera.operators.sketches import daily_price_sketches, price_quartiles
 from tessera.operators.trades import (
     price_outliers,
     SPAN_END_MICROS,
@@ -43,13 +48,13 @@ def _ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _candle_report(spark: SparkSession, tables_dir: str, interval: str) -> DataFrame:
     out = fresh_dir(spark, f"candles-{interval}")
-    target = candle_job(spark, table_path(tables_dir, "trade_ticks"), interval, out, seed=SEED)
+    target = candle_job(spark, [table_path(tables_dir, "trade_ticks")], interval, out, seed=SEED)
     return spark.read.parquet(target)
 
 
 def _side_report(spark: SparkSession, tables_dir: str, interval: str) -> DataFrame:
     out = fresh_dir(spark, f"sides-{interval}")
-    target = side_job(spark, table_path(tables_dir, "trade_ticks"), interval, out)
+    target = side_job(spark, [table_path(tables_dir, "trade_ticks")], interval, out)
     return spark.read.parquet(target)
 
 
@@ -156,9 +161,32 @@ def trade_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trade_files_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_trade_files(spark, table_path(tables_dir, "trade_ticks"))
+    return read_trade_files(spark, [table_path(tables_dir, "trade_ticks")])
 
 
 def trade_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trades priced over ten times, or under a tenth of, the pair's median of the day: such a print spoils a candle."""
     return price_outliers(read_table(spark, tables_dir, "trade_ticks"), factor=10)
+
+
+def trading_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of a pair's trades that are less than five minutes apart."""
+    return bursts(_ticks(spark, tables_dir), "5m")
+
+
+#: Spans of days for which the price report gives quartiles.
+PRICE_SPANS = [("2025-01-01", "2025-01-31"), ("2025-02-10", "2025-02-16"), ("2025-01-01", "2025-03-31")]
+
+
+def price_quantiles_any_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price quartiles per pair in each of some spans of days, read from stored daily sketches instead of the trades."""
+    stored = fresh_dir(spark, "daily-prices")
+    daily_price_sketches(_ticks(spark, tables_dir)).repartition("day").write.partitionBy("day").parquet(stored)
+    spans = spark.createDataFrame(PRICE_SPANS, "first_day string, last_day string").select(*(F.to_date(c).alias(c) for c in ("first_day", "last_day")))
+    return price_quartiles(spark.read.parquet(stored), spans)
+
+
+def pair_return_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely the daily returns of every two pairs follow each other in the trading span."""
+    daily = candles(within_span(_ticks(spark, tables_dir), SPAN_START_MICROS, SPAN_END_MICROS), "1d", seed=SEED)
+    return return_correlations(daily.select("pair", F.to_date("timestamp").alias("day"), "close"))

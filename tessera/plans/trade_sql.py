@@ -179,3 +179,28 @@ WITH priced AS (
 SELECT pair, trade_id, timestamp, price, day, median_price
 FROM priced JOIN medians USING (pair, day) WHERE price > 10 * median_price OR price * 10 < median_price
 """
+
+
+# Runs of trades less than five minutes apart, counting each trade once.
+TRADING_BURSTS_SQL = """
+WITH t AS (SELECT DISTINCT ON (pair, trade_id) * FROM trade_ticks WHERE timestamp IS NOT NULL),
+g AS (SELECT *, CASE WHEN timestamp - lag(timestamp) OVER w < 300000000 THEN 0 ELSE 1 END AS opens
+      FROM t WINDOW w AS (PARTITION BY pair ORDER BY timestamp, trade_id)),
+r AS (SELECT *, sum(opens) OVER (PARTITION BY pair ORDER BY timestamp, trade_id) AS run FROM g)
+SELECT pair, make_timestamp(min(timestamp)) AS start, make_timestamp(max(timestamp)) AS "end", count(*) AS num_trades,
+       arg_min_null(price, (timestamp, trade_id)) AS open, arg_max_null(price, (timestamp, trade_id)) AS close,
+       coalesce(sum(price * quantity), 0) AS volume
+FROM r GROUP BY pair, run HAVING count(*) > 1
+"""
+
+
+def return_correlations_sql(seed: int) -> str:
+    """Correlation of daily returns in the first quarter of 2025, by pair of pairs."""
+    return f"""
+WITH c AS (SELECT pair, CAST(timestamp AS DATE) AS day, close FROM ({candles_sql("1d", seed)})
+           WHERE timestamp >= DATE '2025-01-01' AND timestamp < DATE '2025-04-01' AND close > 0),
+r AS (SELECT c.pair, c.day, ln(c.close / b.close) AS r FROM c JOIN c b ON b.pair = c.pair AND b.day = c.day - 1)
+SELECT a.pair AS first_pair, b.pair AS second_pair, count(*) AS days,
+       CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS correlation
+FROM r a JOIN r b ON a.day = b.day AND a.pair < b.pair GROUP BY 1, 2
+"""

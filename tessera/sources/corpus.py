@@ -25,8 +25,8 @@ def read_dump(spark, paths) -> DataFrame:
     """Lines of raw dump files with a stable identity: ``shard`` (the file's path), ``line_no`` (from 0) and ``value``.
 
     Lines end at LF, CR or CRLF.  Large files are read in splits by several tasks.  Only the
-    numbers of lines in earlier splits of a file are needed to number those of a split, so the
-    texts are not shuffled to number them.  A byte-order mark at the start of a file is dropped.
+    numbers of lines in earlier splits of a file are needed to number those of a split.  They are sent
+    to all tasks, one small row per split (of 128 MB by default), so the texts are not shuffled.  A byte-order mark at the start of a file is dropped.
     """
     lines = spark.read.option("recursiveFileLookup", "true").text(paths).select(
         F.col("_metadata.file_path").alias("shard"),
@@ -37,7 +37,7 @@ def read_dump(spark, paths) -> DataFrame:
     splits = lines.groupBy("shard", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     earlier = Window.partitionBy("shard").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     shifts = splits.select("shard", "_start", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
-    return lines.join(shifts, ["shard", "_start"]).select("shard", (F.col("_id") + F.col("_shift")).alias("line_no"), "value")
+    return lines.join(F.broadcast(shifts), ["shard", "_start"]).select("shard", (F.col("_id") + F.col("_shift")).alias("line_no"), "value")
 
 
 def read_corpus(spark, paths) -> DataFrame:

@@ -64,6 +64,8 @@ def _get(uri: str, timeout: float, retries: int) -> tuple[str, bytes | None, str
     last = None
     for attempt in range(retries + 1):
         try:
+            if not uri.startswith(("http:", "https:")):
+                return "ok", _stored(uri), None
             with urllib.request.urlopen(uri, timeout=timeout) as r:
                 code = getattr(r, "status", 200) or 200
                 if code != 200:
@@ -73,9 +75,9 @@ def _get(uri: str, timeout: float, retries: int) -> tuple[str, bytes | None, str
             if e.code == 404:
                 return "missing", None, "HTTP 404"
             last = f"HTTP {e.code}"
+        except FileNotFoundError:
+            return "missing", None, "not found"
         except urllib.error.URLError as e:
-            if isinstance(e.reason, FileNotFoundError) or "No such file" in str(e.reason):
-                return "missing", None, "not found"
             last = str(e.reason)
         except (OSError, ValueError) as e:
             last = str(e)
@@ -83,6 +85,13 @@ def _get(uri: str, timeout: float, retries: int) -> tuple[str, bytes | None, str
     return "error", None, last
 
 
+def _stored(uri: str) -> bytes:
+    """A file of any file system that the workers reach."""
+    filesystem, path = pafs.FileSystem.from_uri(uri)
+    with filesystem.open_input_file(path) as f:
+        return f.read()
+
+
 def _fetcher(dest: str, timeout: float, retries: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = pafs.FileSystem.from_uri(dest)
@@ -116,6 +125,7 @@ def _fetcher(dest: str, timeout: float, retries: int):
 def fetch_archives(manifest: DataFrame, dest: str, parallelism: int | None = None, timeout: float = 60.0, retries: int = 3) -> DataFrame:
     """Download every manifest archive into ``dest/{PAIR}/``, one status row per archive.
 
+    Archives may lie on a web server or on any file system that pyarrow opens (``hdfs://``, ``s3://``, ``file://``).
     Status is 'ok' (written), 'missing' (HTTP 404 or no such file) or 'error'
     (anything else after retries); a failure only affects its own day.  The
     manifest is spread over ``parallelism`` tasks (default: the cluster's
