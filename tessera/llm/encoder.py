@@ -26,14 +26,30 @@ def merge_ranks(vocabulary: str) -> dict[bytes, int]:
 
 
 class Encoder:
-    """Texts to token ids.  Where a text holds the string of a special token, that token stands for it."""
+    """Texts to token ids.
 
-    def __init__(self, vocabulary: str):
+    Where a text holds the string of a special token, that token stands for it, unless ``special`` is false.
+    """
+
+    def __init__(self, vocabulary: str, special: bool = True):
         import tiktoken
 
-        special = {t["content"]: t["id"] for t in json.loads(vocabulary).get("added_tokens", [])}
-        self.model = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=merge_ranks(vocabulary), special_tokens=special)
+        if not special:
+            vocabulary = json.dumps(json.loads(vocabulary) | {"added_tokens": []})
+        tokens = {t["content"]: t["id"] for t in json.loads(vocabulary).get("added_tokens", [])}
+        self.vocabulary = vocabulary
+        self.model = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=merge_ranks(vocabulary), special_tokens=tokens)
 
     def ids(self, text: str):
         """A numpy array of unsigned 32-bit token ids."""
-        return self.model.encode_to_numpy(text, allowed_special="all")
+        try:
+            return self.model.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return self._slowly(text)
+
+    def _slowly(self, text: str):
+        """The same ids from a library that splits any text.  The faster one gives up on several 100,000 white-space characters in a row."""
+        import numpy as np
+        from tokenizers import Tokenizer
+
+        return np.array(Tokenizer.from_str(self.vocabulary).encode(text, add_special_tokens=False).ids, np.uint32)

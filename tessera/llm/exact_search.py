@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.vectors import BLOCK_ROWS, compare, packed, place, sample_of, usable
+from tessera.llm.vectors import BLOCK_ROWS, compare, distinct_queries, packed, place, sample_of, usable
 from tessera.session import materialize
 
 
@@ -22,9 +22,9 @@ def top_products(
     still count, and the search widens to the annuli which that bound does not rule out.
 
     The pivots are the ``pivots`` vectors with the smallest hashes of their ids.  Ties go to the
-    smaller id, and a query's own id is left out.  See ``usable`` for the rows that take no part.
+    smaller id, and a query's own id is left out.  A repeated query is answered once.  See ``usable`` for the rows that take no part.
     """
-    rows, queries = usable(rows, id_col, vector_col), usable(queries, id_col, vector_col)
+    rows, queries = usable(rows, id_col, vector_col), distinct_queries(usable(queries, id_col, vector_col))
     centres = sample_of(rows, pivots)
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     longest = rows.agg(F.max(square)).first()[0] or 0.0

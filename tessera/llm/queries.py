@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.cluster_tree import nearest_neighbours
+from tessera.llm.domain_rates import document_tokens, exact_domain_rates
 from tessera.llm.encoder import read_vocabulary
 from tessera.llm.exact_search import top_products
 from tessera.llm.lattice import Lattice, read_pieces
@@ -19,11 +20,34 @@ from tessera.llm.repeated_phrases import remove_repeated
 from tessera.llm.token_lengths import context_limits, length_histogram
 from tessera.llm.toxicity import score_toxicity, train_toxicity
 from tessera.plans.tables import read_table
+from tessera.session import materialize
 
 
 def token_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens and documents that every context limit keeps of ``documents``."""
-    return context_limits(length_histogram(read_table(spark, tables_dir, "documents"), read_vocabulary()))
+    return context_limits(materialize(length_histogram(read_table(spark, tables_dir, "documents"), read_vocabulary()), "token-lengths"))
+
+
+def tokens_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of ``documents`` kept under every context limit, if longer texts are dropped and if they are cut; null texts do not count."""
+    texts = read_table(spark, tables_dir, "documents").where(F.col("text").isNotNull())
+    limits = context_limits(materialize(length_histogram(texts, read_vocabulary(), special=False), "token-lengths"))
+    cut = F.col("truncated_tokens")
+    return limits.select(
+        F.col("context_limit").alias("length"), F.col("n_documents").alias("documents"),
+        (cut - F.col("n_longer") * F.col("context_limit")).alias("tokens_if_dropped"), cut.alias("tokens_if_cut"),
+    )
+
+
+#: Shares of the languages in a mixture's tokens.
+LANGUAGES = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+
+
+def language_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often to draw each of ``documents`` so that every language has its share of the tokens."""
+    docs = read_table(spark, tables_dir, "documents").withColumn("domain", F.col("lang"))
+    counted = document_tokens(docs, read_vocabulary(), keep=["doc_id", "domain"]).fillna(0, ["tokens"])
+    return exact_domain_rates(counted, LANGUAGES)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

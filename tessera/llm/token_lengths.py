@@ -15,17 +15,18 @@ from tessera.llm.encoder import Encoder
 RANGE = 1024
 
 
-def length_histogram(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
+def length_histogram(docs: DataFrame, vocabulary: str, text_col: str = "text", special: bool = True) -> DataFrame:
     """Documents per exact encoded length: ``n_tokens, n_documents``.
 
     Null and empty texts have length 0.  Other columns are ignored; repeated rows count each time.
     Tasks count their own lengths first, so the shuffle carries one row per length and batch.
+    ``special`` tells whether the strings of special tokens stand for those tokens.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np
 
-        encoder = Encoder(vocabulary)
+        encoder = Encoder(vocabulary, special)
         for batch in batches:
             lengths = [len(encoder.ids(text.as_py() or "")) for text in batch.column(0)]
             values, counts = np.unique(np.array(lengths, "int64"), return_counts=True)

@@ -36,6 +36,11 @@ def usable(df: DataFrame, id_col: str, vector_col: str, zeros: bool = True) -> D
     return rows.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & F.coalesce(good, F.lit(False)))
 
 
+def distinct_queries(queries: DataFrame) -> DataFrame:
+    """One row per id.  An id that occurs with several vectors is searched with the smallest of them."""
+    return queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
 def sample_of(rows: DataFrame, size: int) -> np.ndarray:
     """At most ``size`` vectors, those with the smallest hashes of their ids, of the commonest length among them."""
     found = [r.vector for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).collect()]

@@ -35,6 +35,22 @@ def test_exact_products(spark):
     assert top_products(df.limit(0), df.limit(0), k=5).count() == 0
 
 
+def test_repeated_rows(spark):
+    rng = np.random.default_rng(4)
+    rows = rng.normal(size=(300, 6)).round(1)
+    df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)] * 2, "vec_id long, vector array<double>")
+    queries = df.where("vec_id % 60 = 0")
+    ids = np.repeat(np.arange(len(rows)), 2)
+    settings = TreeSettings(branches=3, sample=300, trials=30, recall=1.0)
+    for found, worth in (
+        (top_products(df, queries, k=5, pivots=8), lambda q: -(rows[ids] @ rows[q])),
+        (nearest_neighbours(df, queries, k=5, settings=settings), lambda q: np.sqrt(((rows[ids] - rows[q]) ** 2).sum(axis=1))),
+    ):
+        got = {(r.query_id, r["rank"]): r.vec_id for r in found.collect()}
+        others = {q: [i for i in np.lexsort((ids, worth(q).round(9))) if ids[i] != q][:5] for q in range(0, 300, 60)}
+        assert got == {(q, n): ids[i] for q, best in others.items() for n, i in enumerate(best, 1)}
+
+
 def test_tree_recall(spark):
     rows, df = vectors(spark)
     found = {}
