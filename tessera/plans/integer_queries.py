@@ -12,6 +12,7 @@ from tessera.plans.tables import read_table
 from tessera.session import fresh_dir, materialize
 from tessera.sources import int_blocks as ib
 from tessera.sources.files import below
+from tessera.sources.sorted_uint32 import read_sorted, write_sorted
 from tessera.sources.uint32_files import aligned_ranges, file_ranges, list_files, range_partials, read_uint32, write_uint32
 
 
@@ -69,6 +70,13 @@ def uint32_write_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_uint32(spark, target, columns=("value",))
 
 
+def uint32_global_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All values of the valid files in one ascending sequence, written as files of the same format and read back."""
+    target = fresh_dir(spark, "uint32-sorted")
+    write_sorted(_values(spark, tables_dir), target)
+    return read_sorted(spark, target)
+
+
 def uint32_approx_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.approx_quantiles(ib.plain_values(_checked(spark, tables_dir)[0]))
 

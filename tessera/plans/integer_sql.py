@@ -50,3 +50,9 @@ WITH v AS ({VALUES_SQL}),
 c AS (SELECT CAST(value // 16777216 AS INTEGER) AS bucket, count(*) AS c FROM v GROUP BY 1)
 SELECT CAST(b.range AS INTEGER) AS bucket, coalesce(c.c, 0) AS count FROM range(256) b LEFT JOIN c ON c.bucket = b.range
 """
+
+
+# All values in ascending order, each with its place.
+UINT32_GLOBAL_SORT_SQL = f"""
+SELECT row_number() OVER (ORDER BY value) - 1 AS position, value FROM ({VALUES_SQL})
+"""

@@ -128,7 +128,7 @@ class Uint32Writer(DataSourceArrowWriter):
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
         attempt = ctx.attemptNumber() if ctx else 0
-        name = f"part-{part:05d}-{self.run}.bin"
+        name = f"part-{part:010d}-{self.run}.bin"  # names sort like the partitions
         staged = f"{self.path}/_staging-{self.run}/{attempt}-{name}"
         filesystem, p = _fs(staged)
         out = None
