@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import codecs
+import hashlib
+import lzma
 import re
 import zlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +20,7 @@ from pyspark.sql import types as T
 from tessera.llm.arrow import utf8, with_outputs
 
 #: The kinds of secret in the order in which equal starts are listed.
-KINDS = ("assign", "access", "hex", "oversized")
+KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(
     r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
@@ -31,10 +35,17 @@ BASE64 = re.compile(
     r"(?<![A-Za-z0-9+/_-])(?=(?:[A-Za-z0-9+/_-](?:\r?\n)?){16})[A-Za-z0-9+/_-]+(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}"
 )
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
-#: A compressed layer that unpacks to more is not read: its whole region counts as a secret of kind ``oversized``.
-LARGEST_LAYER = 64 << 20
-#: Compressed bytes read at a time.
-STEP = 1 << 16
+#: First bytes of compressed streams, and what reads them.
+FORMATS = {
+    b"\x1f\x8b": lambda: zlib.decompressobj(47),
+    b"\x78": zlib.decompressobj,
+    b"BZh": bz2.BZ2Decompressor,
+    b"\xfd7zXZ\x00": lzma.LZMADecompressor,
+}
+#: Bytes of a compressed layer held at a time; a larger layer is read in chunks that overlap.
+CHUNK, OVERLAP = 64 << 20, 1 << 16
+#: Compressed bytes read, and unpacked bytes written, in one step.
+STEP, BLOCK = 1 << 16, 1 << 20
 
 _HEX_RUN = bytes(b in b"0123456789abcdef" for b in range(256))
 _BASE64_RUN = bytes(bytes([b]).isalnum() or b in b"+/_-" for b in range(256))
@@ -53,6 +64,15 @@ class Layer:
         at, first, last, exact = self.parts[bisect_right(self.starts, end - 1) - 1]
         return begin, first + end - at if exact else last
 
+    def decoded(self) -> Iterator[Layer | Packed]:
+        """The text with URL or Unicode escapes decoded, and the bytes of each base64 run."""
+        if "%" in self.text:
+            yield from _replaced(self, PERCENT, _percent)
+        if "\\" in self.text or "&#" in self.text:
+            yield from _replaced(self, ESCAPE, _escape)
+        for m in BASE64.finditer(self.text):
+            yield from _unpacked(self, m)
+
 
 def matches(text: str) -> list[tuple[str, int, int]]:
     """Secrets written in the text as it stands."""
@@ -91,10 +111,7 @@ def _replaced(layer: Layer, pattern: re.Pattern, decode) -> list[Layer]:
 
 
 def _percent(m: re.Match) -> str:
-    try:
-        return bytes.fromhex(m[0].replace("%", "")).decode()
-    except UnicodeDecodeError:
-        return ""
+    return bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "replace")
 
 
 def _escape(m: re.Match) -> str:
@@ -108,45 +125,102 @@ class Packed:
     def __init__(self, data: bytes, parts: list[tuple[int, int, int]]):
         self.data, self.parts, self.starts = data, parts, [p[0] for p in parts]
 
+    def decoded(self) -> Iterator[Layer | Packed]:
+        """The bytes as text, and what the compressed streams among them hold."""
+        text = self.text()
+        if text.text:
+            yield text
+        yield from self.contents()
+
     def text(self) -> Layer:
-        """The bytes as text; those that are not UTF-8 are replaced, so that what lies between them can be read."""
+        """The bytes as text; those that are not UTF-8 are replaced, so that what lies between them can be read.
+
+        Zero bytes are left out, which makes the ASCII letters of UTF-16 and UTF-32 texts readable too.
+        """
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
         pieces, parts, length = [], [], 0
         for (at, first, last), stop in zip(self.parts, [*self.starts[1:], len(self.data)], strict=True):
-            piece = decoder.decode(self.data[at:stop], stop == len(self.data))
+            piece = decoder.decode(self.data[at:stop].replace(b"\0", b""), stop == len(self.data))
             if piece:
                 parts.append((length, first, last, False))
                 pieces.append(piece)
                 length += len(piece)
         return Layer("".join(pieces), parts)
 
-    def streams(self) -> Iterator[tuple[bytes | None, int, int]]:
-        """Content and origin of every gzip or zlib stream that starts with a stretch or where another ends; None for too much."""
+    def contents(self) -> Iterator[Packed]:
+        """What every compressed stream holds that starts with a stretch or where another ends; large contents in chunks."""
         todo = self.starts[::-1]
         while todo:
             start = todo.pop()
-            if self.data.startswith((b"\x1f\x8b", b"\x78"), start):
-                content, end = _inflated(self.data, start)
-                if content or content is None:
-                    yield content, self.parts[bisect_right(self.starts, start) - 1][1], self.parts[bisect_left(self.starts, end) - 1][2]
-                    if end not in self.starts[bisect_left(self.starts, end) :][:1]:
-                        todo.append(end)
-
-
-def _inflated(data: bytes, at: int) -> tuple[bytes | None, int]:
-    """The content of the stream that starts at ``at``, as far as it is sound, and its end; None if it is too much."""
-    stream, blocks, size = zlib.decompressobj(47), [], 0
-    while at < len(data) and not stream.eof:
-        piece = data[at : at + STEP]
-        try:
-            blocks.append(stream.decompress(piece, LARGEST_LAYER + 1 - size))
-        except zlib.error:
-            break
-        size += len(blocks[-1])
-        if size > LARGEST_LAYER:
-            return None, len(data)
-        at += len(piece) - len(stream.unused_data)
-    return b"".join(blocks), at
+            if not self.data.startswith(tuple(FORMATS), start):
+                continue
+
+            def source(start=start) -> Inflated:
+                return Inflated(self.data[at : at + STEP] for at in range(start, len(self.data), STEP))
+
+            stream, blocks, size = source(), [], 0
+            for block in stream:
+                size += len(block)
+                blocks = [*blocks, block] if size <= CHUNK else []
+            if not size:
+                continue
+            end = start + max(stream.length, 1)
+            origin = self.parts[bisect_right(self.starts, start) - 1][1], self.parts[bisect_left(self.starts, end) - 1][2]
+            for content in [b"".join(blocks)] if size <= CHUNK else _chunks(lambda: iter(source())):
+                yield Packed(content, [(0, *origin)])
+            if stream.length and end not in self.starts[bisect_left(self.starts, end) :][:1]:
+                todo.append(end)
+
+
+class Inflated:
+    """The content of the compressed stream that ``pieces`` begin with, block by block, as far as it is sound.
+
+    ``length`` counts the compressed bytes read.
+    """
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self.pieces, self.length = pieces, 0
+
+    def __iter__(self) -> Iterator[bytes]:
+        first = next(self.pieces, b"")
+        stream = next((opened() for head, opened in FORMATS.items() if first.startswith(head)), None)
+        if stream is None:
+            return
+        for piece in chain([first], self.pieces):
+            left, more = piece, True
+            while more:
+                try:
+                    block = stream.decompress(left, BLOCK)
+                except (zlib.error, lzma.LZMAError, OSError):
+                    return
+                if block:
+                    yield block
+                left = getattr(stream, "unconsumed_tail", b"")
+                more = not stream.eof and (left or len(block) == BLOCK)
+            self.length += len(piece) - len(stream.unused_data)
+            if stream.eof:
+                return
+
+
+def _chunks(source: Callable[[], Iterator[bytes]], outer: tuple[bytes, ...] = ()) -> Iterator[bytes]:
+    """Content that is too large to hold, in chunks that overlap, and unpacked further where it is compressed itself.
+
+    ``source`` reads it from the start.  A chunk begins a multiple of four characters into a base64
+    run, so that the run can be decoded from there.  ``outer`` holds how the layers around it begin;
+    content that begins like one of them leads back to itself and is not unpacked again.
+    """
+    head = next(source(), b"")
+    if head not in outer and next(iter(Inflated(source())), b""):
+        yield from _chunks(lambda: iter(Inflated(source())), (*outer, head))
+    held = bytearray()
+    for block in source():
+        held += block
+        if len(held) >= CHUNK:
+            yield bytes(held)
+            at = len(held) - OVERLAP
+            run = held.translate(_BASE64_RUN).rfind(b"\0", 0, at) + 1
+            del held[: run + (at - run) // 4 * 4]
+    yield bytes(held)
 
 
 def _unpacked(layer: Layer, m: re.Match) -> Iterator[Packed]:
@@ -178,45 +252,59 @@ def hidden(text: str) -> list[tuple[str, int, int]]:
     A worklist holds the layers still to be read.  Each yields further ones: itself with URL or
     Unicode escapes decoded, and the bytes of each base64 run, as text and decompressed as often as
     they can be.  It ends when no layer yields anything not seen before at its place, so encodings
-    that lead back to themselves end too, and each copy of an encoded secret is found.
+    that lead back to themselves end too, and each copy of an encoded secret is found.  Layers are
+    made one at a time, and what a large compressed one holds is read in chunks.  Inside such a
+    chunk, a compressed stream that itself is encoded as text is read as far as the chunk goes.
     """
     found: list[tuple[str, int, int]] = []
-    work, seen = [Layer(text, [(0, 0, len(text), True)])], {(text, 0, len(text))}
+    whole = Layer(text, [(0, 0, len(text), True)])
+    work, seen = [whole.decoded()], {(Layer, _digest(text.encode("utf-8", "surrogatepass")), 0, len(text))}
     while work:
-        layer = work.pop()
-        new = _replaced(layer, PERCENT, _percent) if "%" in layer.text else []
-        new += _replaced(layer, ESCAPE, _escape) if "\\" in layer.text or "&#" in layer.text else []
-        packed = [p for m in BASE64.finditer(layer.text) for p in _unpacked(layer, m)]
-        while packed:
-            one = packed.pop()
-            key = one.data, one.parts[0][1], one.parts[-1][2]
-            if key in seen:
-                continue
-            seen.add(key)
-            new.append(one.text())
-            for content, start, end in one.streams():
-                if content is None:
-                    found.append(("oversized", start, end))
-                else:
-                    packed.append(Packed(content, [(0, start, end)]))
-        for x in new:
-            key = x.text, *x.origin(0, len(x.text))
-            if key not in seen:
-                seen.add(key)
-                found += [(kind, *x.origin(start, end)) for kind, start, end in matches(x.text)]
-                work.append(x)
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        if isinstance(layer, Packed):
+            data, place = layer.data, (layer.parts[0][1], layer.parts[-1][2])
+        else:
+            data, place = layer.text.encode("utf-8", "surrogatepass"), layer.origin(0, len(layer.text))
+        key = type(layer), _digest(data), *place
+        if key in seen:
+            continue
+        seen.add(key)
+        if isinstance(layer, Packed):
+            work.append(layer.decoded())
+            continue
+        if _may_hold_secrets(data):
+            found += [(kind, *layer.origin(start, end)) for kind, start, end in matches(layer.text)]
+        if _may_hold_layers(data):
+            work.append(layer.decoded())
     return found
 
 
+def _digest(data: bytes) -> bytes:
+    """Tells contents apart without holding on to large ones."""
+    return data if len(data) < 64 else hashlib.blake2b(data).digest()
+
+
+def _may_hold_secrets(data: bytes) -> bool:
+    """A quick test that no text with a secret fails."""
+    lower = data.lower()
+    return b"AKIA" in data or any(k in lower for k in KEYWORDS) or b"\1" * 24 in data.translate(_HEX_RUN)
+
+
+def _may_hold_layers(data: bytes) -> bool:
+    """A quick test that no text with an encoded layer fails."""
+    return b"%" in data or b"\\" in data or b"&#" in data or b"\1" * 16 in data.translate(_BASE64_RUN, b"\r\n")
+
+
 def _order(span: tuple[str, int, int]) -> tuple[int, int, int]:
     return span[1], KINDS.index(span[0]), span[2]
 
 
 def scan(data: bytes) -> tuple[list, list]:
     """Secrets of a UTF-8 text: those written plainly, and those that only decoding shows."""
-    lower = data.lower()
-    plain = b"AKIA" in data or any(k in lower for k in KEYWORDS) or b"\1" * 24 in data.translate(_HEX_RUN)
-    encoded = b"%" in data or b"\\" in data or b"&#" in data or b"\1" * 16 in data.translate(_BASE64_RUN, b"\r\n")
+    plain, encoded = _may_hold_secrets(data), _may_hold_layers(data)
     if not (plain or encoded):
         return [], []
     text = data.decode("utf-8", "replace")

@@ -1,7 +1,9 @@
 """Packing, lengths, secrets, likelihood, repeated phrases, near duplicates and toxicity, on small rows made up for the tests."""
 
 import base64
+import bz2
 import gzip
+import lzma
 import math
 import random
 import zlib
@@ -12,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import credentials
 from tessera.llm.credentials import find_secrets, redact_secrets, scan
 from tessera.llm.encoder import Encoder, read_vocabulary
 from tessera.llm.lattice import Lattice, read_pieces
@@ -93,6 +96,9 @@ def test_secrets_in_every_layer(spark):
         base64.encodebytes(long[1].encode()).decode().strip().replace("\n", "\r\n"),
         base64.b64encode(gzip.compress(b"nothing") + gzip.compress(plain.encode())).decode(),
         base64.b64encode(b"\xff\x00" + plain.encode()).decode(),
+        base64.b64encode(plain.encode("utf-16")).decode(),
+        base64.b64encode(bz2.compress(lzma.compress(plain.encode()))).decode(),
+        "%FF" + "".join(f"%{ord(c):02x}" for c in plain),
     ]
     for layer in layers:
         base, hidden = scan(f"é before {layer} after".encode())
@@ -114,6 +120,20 @@ def test_every_copy_of_an_encoded_secret():
         assert len(hidden) == 2 and hidden[0][2] <= text.index(" two ") < hidden[1][1]
 
 
+def test_large_compressed_layers_are_read_whole(monkeypatch):
+    # A made-up credential in a text of many chunks, plain and in a base64 run that goes on over several chunks.
+    monkeypatch.setattr(credentials, "CHUNK", 1 << 18)
+    secret, filler = b'token = "abcdef123"', b"the quick brown fox jumps\n" * 40_000
+    run = base64.b64encode(filler[:500_000] + secret + filler[:300_000])
+    for at in (0, 5, (1 << 18) - 9, 777_777, len(filler)):
+        for content in (filler[:at] + secret + filler[at:], filler[:at] + b"\n" + run + b"\n" + filler[at:]):
+            for packed in (gzip.compress(content), bz2.compress(gzip.compress(content, 0))):
+                layer = base64.b64encode(packed).decode()
+                _, hidden = scan(f"x {layer} y".encode())
+                assert hidden == [("assign", 2, 2 + len(layer))]
+    assert scan(b"x " + base64.b64encode(gzip.compress(filler)) + b" y") == ([], [])
+
+
 def test_lines_around_an_encoded_secret_stay():
     # A made-up credential between lines of words.
     for content in (b'token = "abcdef123"', gzip.compress(b'token = "abcdef123" ' + b"x" * 7)):
