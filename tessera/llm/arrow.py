@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +19,12 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     return df.mapInArrow(function, schema)
 
 
+def by_value(thing: object) -> bytes:
+    """``thing`` pickled with this package's code, so that workers without the package can load it."""
+    ship_by_value()
+    return cloudpickle.dumps(thing)
+
+
 def utf8(column: Column | str) -> Column:
     """Text as its UTF-8 bytes; null counts as empty."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit("")).cast("binary")

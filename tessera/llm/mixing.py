@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 import numpy as np
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tessera.session import materialize
 
+log = logging.getLogger(__name__)
+
 #: Classes of a feature's value, words that mark a domain, and labelled documents they are chosen from.
 BINS, MARKERS, SAMPLE = 16, 200, 20_000
 SYMBOLS = r"*$%&#@!|^~<>{}\[\]=+_/\\"
@@ -93,20 +96,25 @@ def posteriors(measured: DataFrame, labelled: DataFrame, domains: list[str]) ->
     )
 
 
-def fit_rates(measured: DataFrame, targets: dict[str, float], rounds: int = 40, tolerance: float = 1e-6) -> Column:
+def fit_rates(
+    measured: DataFrame, targets: dict[str, float], rounds: int = 40, tolerance: float = 1e-6, highest: float | None = None
+) -> Column:
     """The rate of each document, as an expression on ``posterior``.
 
     Rates start at 1 and minimize the squared distance between the expected tokens of each domain,
     ``sum(rate * tokens * posterior)``, and its target, by projected gradient steps: each moves the
-    rates against the gradient, scaled by the documents still in use, and sets negative ones to 0.
+    rates against the gradient, scaled by the documents still free to move, and sets negative ones
+    to 0 and those above ``highest`` to it.
     Every step is one aggregate of a few sums; only those reach the driver.
     """
     size = len(targets)
     p = [F.get("posterior", F.lit(i)) for i in range(size)]
     wanted = np.array(list(targets.values()), "float64")
-    rate, best, closest = F.lit(1.0), F.lit(1.0), float("inf")
+    top = float("inf") if highest is None else float(highest)
+    rate = best = F.lit(min(1.0, top))
+    closest = float("inf")
     for _ in range(rounds):
-        used = F.when(rate > 0, F.col("tokens")).otherwise(0)
+        used = F.when((rate > 0) & (rate < top), F.col("tokens")).otherwise(0)
         sums = [F.sum(rate * F.col("tokens") * x) for x in p] + [F.sum(used * p[i] * p[j]) for i in range(size) for j in range(size)]
         row = np.array([x or 0.0 for x in measured.agg(*(s.alias(f"s{i}") for i, s in enumerate(sums))).first()])
         missing, scale = row[:size] - wanted, row[size:].reshape(size, size)
@@ -118,17 +126,18 @@ def fit_rates(measured: DataFrame, targets: dict[str, float], rounds: int = 40,
         if error < tolerance:
             break
         step = np.linalg.solve(scale + (1e-9 * np.trace(scale) + 1e-9) * np.eye(size), missing)
-        rate = F.greatest(F.lit(0.0), rate - reduce(lambda a, b: a + b, (float(s) * x for s, x in zip(step, p, strict=True))))
+        moved = rate - reduce(lambda a, b: a + b, (float(s) * x for s, x in zip(step, p, strict=True)))
+        rate = F.least(F.lit(top), F.greatest(F.lit(0.0), moved))
     return best
 
 
-def _rates_from_one(measured: DataFrame, weights: dict[str, float]) -> Column:
+def _rates_from_one(measured: DataFrame, weights: dict[str, float], highest: float | None) -> Column:
     """Rates of 1 and more: every document once, and repeats that bring the domains to their weights.
 
     Rates linear in the posterior that meet the weights grow with the total, so there is a least
     total at which the lowest of them is 1.  Where domains are hard to tell apart it is very large
     or does not exist; then the total is twice what the scarcest target needs, and the fit gets as
-    near as it can.
+    near as it can.  With a ``highest`` rate, the total is at most what the scarcest domain can fill.
     """
     p = [F.get("posterior", F.lit(i)) for i in range(len(weights))]
     sums = [F.sum(F.col("tokens") * x * y) for x in p for y in p]
@@ -140,7 +149,17 @@ def _rates_from_one(measured: DataFrame, weights: dict[str, float]) -> Column:
     total = 2 * (own / wanted).max()
     if lowest > 0:
         total = min(total, 1 / lowest)
-    return 1 + fit_rates(measured, dict(zip(weights, np.maximum(wanted * total - own, 0.0), strict=True)))
+    if highest is not None:
+        total = min(total, highest * (own / wanted).min())
+    more = dict(zip(weights, np.maximum(wanted * total - own, 0.0), strict=True))
+    return 1 + fit_rates(measured, more, highest=None if highest is None else highest - 1)
+
+
+def shares_reached(rates: DataFrame, weights: dict[str, float]) -> dict[str, float]:
+    """Each domain's share of the expected tokens when documents are used at their ``rate``."""
+    sums = [F.sum(F.col("rate") * F.col("tokens") * F.get("posterior", F.lit(i))) for i in range(len(weights))]
+    found = [x or 0.0 for x in rates.agg(*(s.alias(f"s{i}") for i, s in enumerate(sums))).first()]
+    return {d: x / (sum(found) or 1.0) for d, x in zip(weights, found, strict=True)}
 
 
 def mixing_rates(
@@ -148,6 +167,7 @@ def mixing_rates(
     labelled: DataFrame,
     weights: dict[str, float],
     keep_all: bool = False,
+    highest: int | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -157,7 +177,9 @@ def mixing_rates(
     document a probability of each domain, and ``fit_rates`` finds rates at which the expected tokens
     of the domains have the target ``weights``.  All tokens together stay as many as they are.  With
     ``keep_all`` no rate is below 1: documents of the other domains are repeated instead of using any less often,
-    so there are more tokens in the end.
+    so there are more tokens in the end.  No document is used more than ``highest`` times, if that is given.
+    Where that or the classifier keeps a domain more than a hundredth of all tokens away from its
+    target, a warning names the shares reached; ``shares_reached`` computes them.
 
     Returns ``doc_id, tokens, posterior`` (in the order of ``weights``), ``rate`` and ``copies``: the
     rate rounded up or down by a hash of the id, so that the total is met on average.  Null texts are
@@ -170,13 +192,17 @@ def mixing_rates(
     measured = materialize(features(source, marker_words(source, known, domains)), "features")
     likely = materialize(posteriors(measured, known, domains), "posteriors")
     if keep_all:
-        rate = _rates_from_one(likely, weights)
+        rate = _rates_from_one(likely, weights, highest)
     else:
         now = likely.agg(*(F.sum(F.col("tokens") * F.get("posterior", F.lit(i))).alias(d) for i, d in enumerate(domains))).first()
         total = sum(x or 0.0 for x in now) / sum(weights.values())
-        rate = fit_rates(likely, {d: w * total for d, w in weights.items()})
+        rate = fit_rates(likely, {d: w * total for d, w in weights.items()}, highest=highest)
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / float(1 << 32)
-    return likely.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    rated = likely.withColumn("rate", rate)
+    reached, whole = shares_reached(rated, weights), sum(weights.values())
+    if any(abs(reached[d] - w / whole) > 0.01 for d, w in weights.items()):
+        log.warning("the targets cannot be met; shares of tokens reached: %s", {d: round(x, 3) for d, x in reached.items()})
+    return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
 def mixed(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id") -> DataFrame:
