@@ -19,11 +19,15 @@ from tessera.llm.toxicity import score_toxicity, train_toxicity
 from tessera.plans.tables import read_table
 from tessera.session import materialize
 
+#: How often the mixing stage may use one document.
+MOST_COPIES = 8
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose score is above the toxicity threshold of their language."""
     model = train_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    return score_toxicity(docs, model).where(~F.col("is_toxic")).select(*docs.columns)
+    scored = score_toxicity(docs, model, outputs=("__toxicity", "__is_toxic"))
+    return scored.where(~F.col("__is_toxic")).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,8 +42,12 @@ def secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat good documents, so that 95 % of tokens are of good ones, while every document stays."""
-    rates = mixing_rates(docs, labelled_domains(spark, tables_dir), {"good": 0.95, "low": 0.05}, keep_all=True)
+    """Repeat good documents, so that 95 % of tokens are of good ones, while every document stays.
+
+    None is used more than ``MOST_COPIES`` times; where good ones are too rare, their share stays smaller.
+    """
+    weights = {"good": 0.95, "low": 0.05}
+    rates = mixing_rates(docs, labelled_domains(spark, tables_dir), weights, keep_all=True, highest=MOST_COPIES)
     return mixed(docs, rates)
 
 
