@@ -19,7 +19,7 @@ from tessera.llm.credentials import find_secrets, redact_secrets, scan
 from tessera.llm.encoder import Encoder, read_vocabulary
 from tessera.llm.lattice import Lattice, read_pieces
 from tessera.llm.likelihood import score_likelihood
-from tessera.llm.near_duplicates import near_duplicates, simhash, without_near_duplicates
+from tessera.llm.near_duplicates import links, near_duplicates, simhash, without_near_duplicates
 from tessera.llm.packing import Limits, dot_product_bins, pack_documents
 from tessera.llm.repeated_phrases import remove_repeated
 from tessera.llm.token_lengths import context_limits, length_histogram
@@ -209,6 +209,30 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group)) and kept.columns == docs.columns
 
 
+@pytest.mark.parametrize("max_bits", [0, 3, 4, 5, 7])
+def test_links_of_split_shards_equal_brute_force(spark, max_bits):
+    rng = np.random.default_rng(max_bits)
+    values = rng.integers(-(1 << 63), 1 << 63, 300)
+    for _ in range(3):  # neighbours a few bits away, in any quarter
+        flips = [np.bitwise_xor.reduce(1 << rng.choice(63, rng.integers(0, 8), replace=False), initial=0) for _ in range(300)]
+        values = np.concatenate([values, values[:300] ^ np.array(flips)])
+    values = np.unique(values)
+    near = np.bitwise_count(values.view("u8")[:, None] ^ values.view("u8")) <= max_bits
+
+    def groups(pairs):
+        name = np.arange(len(values))
+        for a, b in pairs:
+            if name[a] != name[b]:
+                name[name == name[b]] = name[a]
+        return {tuple(np.flatnonzero(name == n)) for n in set(name)}
+
+    prints = spark.createDataFrame([(int(v),) for v in values], "fingerprint long")
+    place = {int(v): i for i, v in enumerate(values)}
+    for largest in (1, 8, 1 << 14):
+        found = [(place[r.a], place[r.b]) for r in links(prints, max_bits, largest).collect()]
+        assert groups(found) == groups(np.argwhere(near))
+
+
 def test_unlike_texts_of_one_id_both_stay(spark):
     texts = [" ".join(words(i, 300)) for i in (1, 2, 1, 3)]
     kept = without_near_duplicates(table(spark, texts, [7, 7, 8, 8]), 4, 4).collect()
