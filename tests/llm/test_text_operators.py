@@ -21,7 +21,7 @@ from tessera.llm.lattice import Lattice, read_pieces
 from tessera.llm.likelihood import score_likelihood
 from tessera.llm.near_duplicates import links, near_duplicates, simhash, without_near_duplicates
 from tessera.llm.packing import Limits, dot_product_bins, pack_documents
-from tessera.llm.repeated_phrases import remove_repeated
+from tessera.llm.repeated_phrases import Passages, Stretches, remove_repeated
 from tessera.llm.token_lengths import context_limits, length_histogram
 from tessera.llm.toxicity import Settings, score_toxicity, train_toxicity
 
@@ -179,13 +179,34 @@ def test_likelihood_of_long_words_falls_with_their_length(spark):
     assert rows[1] < -1000 and math.isclose(rows[3] - rows[2], 2 * (rows[2] - rows[1]), rel_tol=1e-6)
 
 
-def test_repeated_windows_equal_brute_force(spark):
+def test_passages_whose_words_share_letters_are_told_apart():
+    letter, twins = {}, None
+    for word in (b"w%d" % i for i in range(20_000)):
+        other = letter.setdefault(Stretches([word]).letters(), word)
+        if other != word:
+            twins = [other, word]
+            break
+    first, second = ([b"a", twin, b"b"] for twin in twins)
+
+    def passage(words):
+        stretches = Stretches(words)
+        return stretches.letters(), int(stretches.hashes(np.array([0]), np.array([3])).view("i8")[0])
+
+    assert passage(first)[0] == passage(second)[0]
+    text = [b"x", *first, b"y", *second]
+    assert Passages([passage(first)]).covered(text).tolist() == [False, True, True, True, False, False, False, False]
+    assert Passages([passage(first), passage(second)]).covered(text).tolist() == [False, True, True, True, False, True, True, True]
+    assert not Passages([]).covered(text).any()
+
+
+@pytest.mark.parametrize("shard_bytes", [1, 700, 4 << 20])
+def test_repeated_windows_equal_brute_force(spark, shard_bytes):
     shared, other = words(1, 60), words(2, 12)
     texts = [*ODD, *(" ".join(words(10 + i, 50) + shared[i : i + 40] + words(30 + i, 30)) for i in range(8))]
     texts += [" ".join(other + words(5, 9) + other), texts[-1], texts[-1], " ".join(shared)]
     split = [(t or "").encode().split() for t in texts]
     uses = Counter(tuple(w[i : i + 12]) for w in split for i in range(len(w) - 11))
-    rows = {r.doc_id: r for r in remove_repeated(table(spark, texts), window=12).collect()}
+    rows = {r.doc_id: r for r in remove_repeated(table(spark, texts), window=12, shard_bytes=shard_bytes).collect()}
     for i, w in enumerate(split):
         gone = {j for s in range(len(w) - 11) if uses[tuple(w[s : s + 12])] > 1 for j in range(s, s + 12)}
         assert (rows[i].n_words, rows[i].n_removed) == (len(w), len(gone))
