@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,12 @@ class Stretches:
         return x ^ (x >> np.uint64(29))
 
     def letters(self) -> str:
-        """One character per word, taken from 20 bits of its hash; different words may share one."""
-        return ((self.words >> np.uint64(44)) + np.uint64(0x10000)).astype("<u4").tobytes().decode("utf-32-le")
+        """Two characters per word, taken from 7 and 13 bits of its hash; different words may share them.
+
+        An automaton searches a node's successors one by one, so few first characters keep its root quick.
+        """
+        pairs = np.stack([(self.words >> np.uint64(57)) + np.uint64(0x100), (self.words >> np.uint64(44) & np.uint64(0x1FFF)) + np.uint64(0x1000)], axis=1)
+        return pairs.astype("<u4").tobytes().decode("utf-32-le")
 
 
 class Passages:
@@ -47,7 +52,7 @@ class Passages:
         from ahocorasick import Automaton
 
         known = sorted(set(passages))
-        self.sizes = np.array([len(letters) for letters, _ in known], "i8")
+        self.sizes = np.array([len(letters) // 2 for letters, _ in known], "i8")
         self.values = np.array([value for _, value in known], "i8")
         alike: dict[str, list[int]] = {}
         for i, (letters, _) in enumerate(known):
@@ -63,7 +68,7 @@ class Passages:
             return np.zeros(len(words), bool)
         stretches = Stretches(words)
         found = np.fromiter((end << 32 | i for end, same in self.automaton.iter(stretches.letters()) for i in same), "i8")
-        ends, number = (found >> 32) + 1, found & 0xFFFFFFFF
+        ends, number = (found >> 32) // 2 + 1, found & 0xFFFFFFFF
         starts = ends - self.sizes[number]
         right = stretches.hashes(starts, ends).view("i8") == self.values[number]
         change = np.zeros(len(words) + 1, "i8")
@@ -138,11 +143,11 @@ def remove_repeated(
                 if automaton is None:
                     automaton, waiting = Passages(waiting), []
                 words = _unpacked(data, size).split()
-                stay = np.flatnonzero(~automaton.covered(words))
+                stay = ~automaton.covered(words)
                 ids.append(i)
                 totals.append(len(words))
-                gone.append(len(words) - len(stay))
-                kept.append(b" ".join([words[k] for k in stay]))
+                gone.append(len(words) - int(stay.sum()))
+                kept.append(b" ".join(compress(words, stay.tolist())))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(2).take(pa.array(ids, pa.int64())), pa.array(totals, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.binary())],
                 ["doc_id", "n_words", "n_removed", "kept"],
@@ -245,7 +250,7 @@ def _spelled(texts: DataFrame, passages: DataFrame, window: int) -> DataFrame:
                 run, start, end = np.array(joined, "i8").T
                 end = end + window - 1
                 values = stretches.hashes(start, end).view("i8")
-                found += zip(run.tolist(), [letters[a:b] for a, b in zip(start, end, strict=True)], values.tolist(), strict=True)
+                found += zip(run.tolist(), [letters[2 * a : 2 * b] for a, b in zip(start, end, strict=True)], values.tolist(), strict=True)
             run, letters, values = zip(*found, strict=True) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(run, pa.int64()), pa.array(letters, pa.string()), pa.array(values, pa.int64())], ["run", "letters", "value"]
