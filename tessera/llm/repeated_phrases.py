@@ -95,7 +95,7 @@ def runs(words: list[bytes], window: int):
 
 
 def remove_repeated(
-    docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text", shard_bytes: int = 4 << 20
+    docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text", shard_bytes: int = 1 << 20
 ) -> DataFrame:
     """Drop every word that lies in a window of ``window`` words which occurs more than once, in any document.
 
