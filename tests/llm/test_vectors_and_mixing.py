@@ -1,5 +1,9 @@
 """Vector searches against brute force, and mixing rates against their targets, on rows made up for the tests."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -35,6 +39,25 @@ def test_exact_products(spark):
     assert top_products(df.limit(0), df.limit(0), k=5).count() == 0
 
 
+#: 60 tasks with 2,000 vectors each, of which 2,000 are sampled (1 MB); a choice from every task would be 60 MB.
+SAMPLE = """
+from pyspark.sql import SparkSession, functions as F
+from tessera.llm.vectors import sample_of
+
+conf = {"spark.master": "local[4]", "spark.ui.enabled": "false", "spark.driver.maxResultSize": "8m", "spark.sql.shuffle.partitions": "4"}
+spark = SparkSession.builder.config(map=conf).getOrCreate()
+rows = spark.range(0, 120_000, 1, 60).select(F.col("id").alias("vec_id"), F.transform(F.sequence(F.lit(1), F.lit(64)), lambda i: F.col("id") + i / 64).alias("vector"))
+sample = sample_of(rows, 2000)
+first = [r.id for r in spark.range(120_000).orderBy(F.xxhash64("id")).limit(2000).collect()]
+assert sample.shape == (2000, 64) and (sample[:, 63] - 1).tolist() == first
+"""
+
+
+def test_sample_of_many_tasks_fits_the_driver():
+    ran = subprocess.run([sys.executable, "-c", SAMPLE], cwd=Path(__file__).parents[2], capture_output=True, text=True, timeout=300)
+    assert ran.returncode == 0, ran.stderr[-2000:]
+
+
 def test_repeated_rows(spark):
     rng = np.random.default_rng(4)
     rows = rng.normal(size=(300, 6)).round(1)
