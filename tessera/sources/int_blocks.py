@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.executor import ship_by_value
+from tessera.sources.uint32_files import ROW_BATCH_BYTES
 
 STATUS_SCHEMA = "path string, file_length bigint, n_blocks bigint, status string, n_values bigint"
 
@@ -148,19 +149,17 @@ def plain_values(vblocks: DataFrame) -> DataFrame:
 
 def _decode_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        offsets = batch.column("offset").to_pylist()
-        datas = batch.column("data").to_pylist()
-        for path, offset, data in zip(paths, offsets, datas):
-            a, e = _interior(offset, len(data))
-            if e <= a:
-                continue
-            values = np.frombuffer(data, dtype=">u4", count=(e - a) // 4, offset=a).astype(np.int64)
-            index = np.arange((offset + a) // 4, (offset + a) // 4 + len(values), dtype=np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([path] * len(values), pa.string()), pa.array(index), pa.array(values)],
-                names=["path", "index", "value"],
-            )
+        for path, offset, data in zip(batch.column("path"), batch.column("offset").to_pylist(), batch.column("data")):
+            data = data.as_buffer()  # the batch's own bytes, not a copy
+            a, e = _interior(offset, data.size)
+            for start in range(a, e, ROW_BATCH_BYTES):
+                n = min(ROW_BATCH_BYTES, e - start) // 4
+                values = np.frombuffer(data, dtype=">u4", count=n, offset=start).astype(np.int64)
+                first = (offset + start) // 4
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(path, n), pa.array(np.arange(first, first + n, dtype=np.int64)), pa.array(values)],
+                    names=["path", "index", "value"],
+                )
 
 
 def _block_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

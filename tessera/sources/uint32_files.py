@@ -30,9 +30,11 @@ from pyspark.sql.datasource import (
 
 from tessera.functions.executor import ship_by_value
 
-# Bytes per read partition and per decoded batch; both multiples of 4.
+# Bytes per read partition, per read of statistics, and per batch of rows; all multiples of 4.
+# A row takes many times the 4 bytes of its value, as it names its file.
 RANGE_BYTES = 64 * 1024 * 1024
 BATCH_BYTES = 4 * 1024 * 1024
+ROW_BATCH_BYTES = 128 * 1024
 MAX_UINT32 = 4294967295
 TASK_RANGES = 16
 
@@ -93,7 +95,7 @@ class Uint32Reader(DataSourceReader):
             f.seek(partition.start)
             done = 0
             while done < partition.length:
-                want = min(BATCH_BYTES, partition.length - done)
+                want = min(ROW_BATCH_BYTES, partition.length - done)
                 buf = f.read(want)
                 if len(buf) != want:
                     raise OSError(f"file {partition.uri} ended early")
@@ -101,7 +103,7 @@ class Uint32Reader(DataSourceReader):
                 first = (partition.start + done) // 4
                 cols = {}
                 if "path" in self.columns:
-                    cols["path"] = pa.array(np.full(len(values), partition.uri, dtype=object), pa.string())
+                    cols["path"] = pa.repeat(partition.uri, len(values))
                 if "index" in self.columns:
                     cols["index"] = pa.array(np.arange(first, first + len(values), dtype=np.int64))
                 if "value" in self.columns:
