@@ -147,6 +147,17 @@ def test_upsert_prefers_latest_file(spark, archives):
     assert len([k for k in merged if k == ("AAA", 4)]) == 1
 
 
+def test_merge_deals_out_trades_before_it_compares_keys(spark, tmp_path):
+    trades = "pair string, trade_id long, price double, quantity double, quote_qty double, timestamp long, is_buyer_maker boolean, is_best_match boolean"
+    spark.createDataFrame([("AAA", i % 70, 1.0, 1.0, 1.0, 1, True, True) for i in range(100)], trades).write.parquet(f"{tmp_path}/ticks")
+    merged = jobs.upsert_trades(spark.read.parquet(f"{tmp_path}/ticks"), spark.createDataFrame([], ARCHIVE_SCHEMA))
+    assert merged.count() == 70
+    steps = merged._jdf.queryExecution().executedPlan().toString().split("FileScan")[0].splitlines()
+    # From the result down to the target's files: no keys are gathered between the files and the shuffle.
+    shuffle = max(i for i, step in enumerate(steps) if "Exchange hashpartitioning(pair" in step)
+    assert any("Aggregate" in step for step in steps[:shuffle]) and not any("Aggregate" in step for step in steps[shuffle:])
+
+
 def test_manifest(spark):
     m = archive_manifest(spark, [" aaa ", "AAA", "bbb"], "2025-01-30", "2025-02-02", "file:///x/")
     rows = m.orderBy("pair", "day").collect()
