@@ -275,6 +275,18 @@ def test_toxicity_on_held_out_texts(spark):
     train_toxicity(docs.limit(0), labels)
 
 
+def test_toxicity_learns_from_all_labelled_texts(spark):
+    # Forty made-up insults, of which the documents that training starts with hold few.
+    def text(i):
+        return " ".join(words(i, 20) + ([f"{'bdfgklmnprst'[i // 2 % 40 // 4]}{'aeio'[i // 2 % 4]}rglik"] if i % 2 else []) + words(-i, 20))
+
+    docs = table(spark, [text(i) for i in range(3000)]).repartition(2, "doc_id")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(2600)], "doc_id long, toxic int")
+    model = train_toxicity(docs, labels, Settings(documents=40, updates=200))
+    rows = score_toxicity(docs.where("doc_id >= 2600"), model).collect()
+    assert np.mean([(r.toxicity >= 0.5) == bool(r.doc_id % 2) for r in rows]) > 0.8
+
+
 def test_special_tokens_in_texts():
     from tokenizers import Tokenizer
 
