@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ from pyspark.sql import types as T
 from tessera.llm.arrow import map_batches
 from tessera.llm.encoder import Encoder
 
+#: Pieces that a task hands on at a time: 2 MB of full sequences, held by the Python worker and by the executor.
+BATCH = 512
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -96,48 +100,42 @@ def pack_documents(
         waiting: list[tuple] = []
         bearing: list[int] = []
 
-        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), out_schema, strict=True)], schema=out_schema
-            )
-
-        def placed() -> list[tuple]:
+        def placed() -> Iterator[tuple]:
             nonlocal next_id
             lengths = [piece[2] for piece in waiting]
             sizes = np.column_stack([lengths, np.ones(len(waiting), "int64"), bearing])
             bins, places = dot_product_bins(sizes, [limits.tokens, limits.segments, limits.loss_tokens])
-            rows, offset, last = [], 0, -1
+            offset, last = 0, -1
             for i in np.lexsort((places, bins)):
                 offset = offset if bins[i] == last else 0
                 last = bins[i]
-                rows.append((*waiting[i], next_id + int(last), offset))
+                yield *waiting[i], next_id + int(last), offset
                 offset += lengths[i]
             next_id += int(bins.max()) + 1
             waiting.clear()
             bearing.clear()
-            return rows
 
-        for batch in batches:
-            rows = []
-            for doc_id, text, prompt in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                ids = np.append(encoder.ids(text or ""), np.uint32(0)).astype("<u4")
+        def packed() -> Iterator[tuple]:
+            nonlocal next_id
+            for doc_id, text, prompt in ((x.as_py() for x in row) for batch in batches for row in zip(*batch.columns, strict=True)):
+                ids = np.append(encoder.ids(text or ""), np.uint32(0)).astype("<u4", copy=False)
                 for start in range(0, len(ids), full):
                     part = ids[start : start + full]
                     piece = (doc_id, start, len(part), part.tobytes(), len(ids))
                     if len(part) == limits.tokens:
-                        rows.append((*piece, next_id, 0))
+                        yield *piece, next_id, 0
                         next_id += 1
                     else:
                         waiting.append(piece)
                         bearing.append(min(len(part), max(0, start + len(part) - max(0, prompt))))
                 if len(waiting) >= limits.waiting:
-                    rows += placed()
-                if len(rows) >= 2 * limits.waiting:
-                    yield batch_of(rows)
-                    rows = []
-            if rows:
-                yield batch_of(rows)
-        if waiting:
-            yield batch_of(placed())
+                    yield from placed()
+            if waiting:
+                yield from placed()
+
+        rows = packed()
+        while some := list(islice(rows, BATCH)):
+            columns = zip(zip(*some, strict=True), out_schema, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in columns], schema=out_schema)
 
     return map_batches(source, pack, schema)

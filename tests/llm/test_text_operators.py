@@ -8,13 +8,15 @@ import math
 import random
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 from urllib.parse import quote
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import credentials
+from tessera.llm import credentials, packing
 from tessera.llm.credentials import find_secrets, redact_secrets, scan
 from tessera.llm.encoder import Encoder, read_vocabulary
 from tessera.llm.lattice import Lattice, read_pieces
@@ -63,6 +65,18 @@ def test_packed_pieces_restore_every_document(spark, vocabulary):
     assert pack_documents(table(spark, []), vocabulary).count() == 0
 
 
+def test_long_texts_are_packed_in_small_batches(spark, vocabulary, monkeypatch):
+    seen = {}
+    monkeypatch.setattr(packing, "map_batches", lambda df, function, schema: seen.update(pack=function))
+    monkeypatch.setattr("pyspark.TaskContext.get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    pack_documents(table(spark, []), vocabulary)
+    text = " ".join(words(1, 2000)) + " "
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [text * 400, text], "prompt": [0, 0]})
+    batches = list(seen["pack"](iter([batch])))
+    assert max(b.nbytes for b in batches) < 4_000_000 < sum(b.nbytes for b in batches)
+    assert sum(sum(b["length"].to_pylist()) for b in batches) == sum(len(Encoder(vocabulary).ids(t)) + 1 for t in (text * 400, text))
+
+
 def test_bins_respect_every_limit():
     rng = np.random.default_rng(1)
     sizes = np.column_stack([rng.integers(1, 100, 500), np.ones(500, int), rng.integers(0, 60, 500)])
