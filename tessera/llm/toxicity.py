@@ -262,6 +262,25 @@ def calibrate(model: TextCnn, logits: np.ndarray, toxic: np.ndarray, clean: np.n
         model.thresholds[lang] = float(edges[best[len(best) // 2]])
 
 
+#: Bits in which ``with_label`` marks ids.
+_SLOTS = 1 << 25
+
+
+def with_label(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``__id`` is in ``known``, and at most a few others, without a shuffle of ``docs``.
+
+    Every id of ``known`` sets one of ``_SLOTS`` bits, so what is broadcast stays small however many there are.
+    A join after this one need not move the texts that nobody labelled.
+    """
+    if docs.schema["__id"].dataType != known.schema["__id"].dataType:
+        return docs  # equal ids of different types have different hashes
+    slot = F.pmod(F.xxhash64("__id"), F.lit(_SLOTS))
+    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
+    marks = known.groupBy(word.alias("__word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("__bits"))
+    marked = docs.withColumn("__word", word).join(F.broadcast(marks), "__word")
+    return marked.where(F.getbit("__bits", bit) == 1).select(*docs.columns)
+
+
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -299,9 +318,10 @@ def train_toxicity(
     texts = [np.frombuffer(r.words, "<u4").reshape(-1, 2) for r in rows]
     training = fit(texts, np.array([r.toxic for r in rows], "float32"), settings)
     if len(rows) >= settings.documents:
-        learn_from(training, taught.join(known, "__id"))
+        # The merge join deals labelled texts out by id, so what a task learns from does not depend on how files are laid out.
+        learn_from(training, with_label(taught, known).join(known.hint("merge"), "__id"))
     model = training.model
-    counts = _outputs(source.where(aside), model).join(known, "__id").groupBy("lang", F.round("logit", 2).alias("logit"))
+    counts = _outputs(with_label(source.where(aside), known), model).join(known, "__id").groupBy("lang", F.round("logit", 2).alias("logit"))
     seen = counts.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).orderBy("logit", "lang").collect()
     calibrate(model, *(np.array([r[n] for r in seen], "float64") for n in ("logit", "toxic", "clean")), [r.lang for r in seen])
     return model

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import credentials, packing
+from tessera.llm import credentials, packing, toxicity
 from tessera.llm.credentials import find_secrets, redact_secrets, scan
 from tessera.llm.encoder import Encoder, read_vocabulary
 from tessera.llm.lattice import Lattice, read_pieces
@@ -289,6 +289,22 @@ def test_toxicity_on_held_out_texts(spark):
     train_toxicity(docs.limit(0), labels)
 
 
+def test_texts_without_a_label_are_left_where_they_are(spark, monkeypatch):
+    joined = []
+    monkeypatch.setattr(toxicity, "learn_from", lambda training, examples: joined.append(examples))
+    docs = table(spark, [" ".join(words(i, 5)) for i in range(3000)], [*range(2998), None, 10])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 3000, 10)] + [(None, 1)], "doc_id long, toxic int")
+    train_toxicity(docs, labels, Settings(documents=40, updates=10))
+    found = [r["__id"] for r in joined[0].select("__id").collect()]
+    assert set(found) <= set(range(0, 3000, 10)) and len(found) > 200
+    source, known = docs.select(F.col("doc_id").alias("__id"), "text"), labels.select(F.col("doc_id").alias("__id"))
+    left = toxicity.with_label(source, known)
+    ids = [r["__id"] for r in left.collect()]
+    assert set(range(0, 2998, 10)) <= set(ids) and ids.count(10) == 2 and len(ids) < 400
+    narrow = known.select(F.col("__id").cast("int"))
+    assert toxicity.with_label(source, narrow).join(narrow, "__id").count() == 301
+
+
 def test_toxicity_learns_from_all_labelled_texts(spark):
     # Forty made-up insults, of which the documents that training starts with hold few.
     def text(i):
